@@ -1,9 +1,9 @@
 """Column expressions used by the jobs; all run inside the JVM except ``title_key``."""
 
-from reelrank.functions.text import (device_name, release_year, short_title, strip_ws,
+from reelrank.functions.text import (device_name, fold_title, release_year, short_title, strip_ws,
                                      base_title, title_key)
 from reelrank.functions.ratings import is_half_star, utc_date, utc_month, epoch_ts
 from reelrank.functions.vectors import dot, norm_sq, cosine
 
-__all__ = ["device_name", "release_year", "base_title", "short_title", "strip_ws", "title_key",
+__all__ = ["device_name", "fold_title", "release_year", "base_title", "short_title", "strip_ws", "title_key",
            "is_half_star", "utc_date", "utc_month", "epoch_ts", "dot", "norm_sq", "cosine"]
