@@ -445,3 +445,16 @@ SELECT user_id, CAST(pos AS INTEGER) AS pos, movie_id, n_raters FROM (
                     WHERE r.user_id = c.user_id AND r.movie_id = p.movie_id))
 WHERE pos <= 5
 """
+
+AUDIENCE_FOR_TITLE_SQL = f"""
+WITH keyed AS (SELECT movie_id, lower(nfc_normalize(trim(title))) AS key
+               FROM movies WHERE title IS NOT NULL),
+chosen AS (SELECT key FROM keyed GROUP BY key
+           ORDER BY count(DISTINCT movie_id) DESC, key LIMIT 1),
+wanted AS (SELECT DISTINCT movie_id FROM keyed WHERE key IN (SELECT key FROM chosen))
+SELECT movie_id, CAST(pos AS INTEGER) AS pos, user_id, score FROM (
+  SELECT m.movie_id, u.user_id, {_DOT} AS score,
+         row_number() OVER (PARTITION BY m.movie_id ORDER BY {_DOT} DESC, u.user_id) AS pos
+  FROM user_factors u, movie_factors m WHERE m.movie_id IN (SELECT movie_id FROM wanted))
+WHERE pos <= 5
+"""
