@@ -236,3 +236,20 @@ SELECT CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE) AS month, co
        count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies
 FROM movie_ratings GROUP BY 1
 """
+
+
+# Accuracy of the quantile sketch: rank error at most n / MEDIAN_ACCURACY.
+MEDIAN_ACCURACY = 1000
+
+
+def approx_median_rating_per_movie(ratings: DataFrame,
+                                   accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Exact rating count and a median from a mergeable quantile sketch, per movie."""
+    return (ratings.where(F.col("rating").isNotNull())
+            .groupBy("movie_id")
+            .agg(F.count("*").alias("n_ratings"),
+                 F.percentile_approx("rating", 0.5, accuracy).alias("median_rating")))
+
+
+def approx_median_rating_per_movie_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_median_rating_per_movie(Tables(spark, data_dir).movie_ratings)
