@@ -135,14 +135,28 @@ def score_matrix(user_factors: DataFrame, movie_factors: DataFrame,
     """(user_id, movie_id, score) for every user x movie pair, or those scoring >= min_score.
 
     The output is the product of the two tables by definition, so it is only
-    ever streamed to storage: the movie side is broadcast after a size check and
-    each Arrow batch of users expands into its block of scores.
+    ever streamed to storage: the movie side is broadcast after a size check
+    (in hash chunks when it exceeds the budget) and each Arrow batch of users
+    expands into its block of scores.
     """
     spark = user_factors.sparkSession
     n_movies, rank = _side_stats(movie_factors)
-    if n_movies * (rank * 8 + 8) > _max_broadcast_bytes(spark):
-        raise ValueError("movie factors exceed the broadcast budget; raise "
-                         "reelrank.broadcast.maxBytes or score a subset of movies")
+    n_chunks = max(1, -(-n_movies * (rank * 8 + 8) // _max_broadcast_bytes(spark)))
+    users = user_factors.select(F.col("user_id").cast("long").alias("user_id"), "features")
+    if n_chunks == 1:
+        return _score_block(users, movie_factors, min_score)
+    chunk = F.pmod(F.xxhash64("movie_id"), F.lit(n_chunks))
+    parts = [_score_block(users, movie_factors.where(chunk == c), min_score)
+             for c in range(n_chunks)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _score_block(users: DataFrame, movie_factors: DataFrame,
+                 min_score: float | None) -> DataFrame:
+    spark = users.sparkSession
     movie_ids, mat = _collect_side(movie_factors, "movie_id")
     bc = spark.sparkContext.broadcast((movie_ids, mat))
     threshold = -np.inf if min_score is None else float(min_score)
@@ -151,7 +165,7 @@ def score_matrix(user_factors: DataFrame, movie_factors: DataFrame,
         ids, m = bc.value
         for batch in batches:
             n = batch.num_rows
-            if n == 0:
+            if n == 0 or len(ids) == 0:
                 continue
             uids = batch.column("user_id").to_numpy(zero_copy_only=False).astype(np.int64)
             u = _matrix(batch.column("features"), n)
@@ -165,8 +179,7 @@ def score_matrix(user_factors: DataFrame, movie_factors: DataFrame,
                     [pa.array(uids[lo:lo + step][rows]), pa.array(ids[cols]),
                      pa.array(s[rows, cols])], names=["user_id", "movie_id", "score"])
 
-    return (user_factors.select(F.col("user_id").cast("long").alias("user_id"), "features")
-            .mapInArrow(expand, "user_id long, movie_id long, score double"))
+    return users.mapInArrow(expand, "user_id long, movie_id long, score double")
 
 
 def score_pairs(ratings: DataFrame, user_factors: DataFrame,

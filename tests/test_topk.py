@@ -89,3 +89,17 @@ def test_group_top_k_uses_window_group_limit(spark):
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert top.count() == 21
+
+
+def test_score_matrix_in_chunks_equals_single_broadcast(spark):
+    from reelrank.plans.recommend import score_matrix
+    rng = np.random.default_rng(11)
+    users = _frame(spark, [(i, list(rng.normal(size=3))) for i in range(15)], "user_id")
+    movies = _frame(spark, [(100 + i, list(rng.normal(size=3))) for i in range(25)], "movie_id")
+    whole = sorted(score_matrix(users, movies, 0.1).collect())
+    spark.conf.set("reelrank.broadcast.maxBytes", "200")
+    try:
+        chunked = sorted(score_matrix(users, movies, 0.1).collect())
+    finally:
+        spark.conf.unset("reelrank.broadcast.maxBytes")
+    assert whole == chunked and len(whole) > 0
