@@ -30,6 +30,25 @@ def top_movies_per_user(user_factors: DataFrame, movie_factors: DataFrame,
                         out_names=("user_id", "pos", "movie_id", "score"))
 
 
+def flatten_recommendations(nested: DataFrame, key: str, item: str,
+                            list_col: str = "recommendations") -> DataFrame:
+    """One row per entry of nested (item, rating) lists, with pos counted from 1."""
+    return (nested.select(F.col(key).cast("long").alias(key),
+                          F.posexplode(list_col).alias("p", "r"))
+            .select(key, (F.col("p") + 1).alias("pos"), F.col("r." + item).cast("long").alias(item),
+                    F.col("r.rating").cast("double").alias("score")))
+
+
+def model_top_movies(model, k: int = TOP_K) -> DataFrame:
+    """Top k per user by ``ALSModel.recommendForAllUsers``; equal scores come in no fixed order.
+
+    The library call plans a blocked cross product of the factor tables; the
+    broadcast kernel of ``top_movies_per_user`` gives the same lists without it.
+    """
+    return flatten_recommendations(model.recommendForAllUsers(k), model.getUserCol(),
+                                   model.getItemCol())
+
+
 def top_users_per_movie(user_factors: DataFrame, movie_factors: DataFrame,
                         k: int = TOP_K) -> DataFrame:
     """(movie_id, pos, user_id, score): each movie's k likeliest users, ties to the smaller id."""
