@@ -33,12 +33,12 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Colum
             .where(F.col(pos_col) <= k))
 
 
-def _max_broadcast_bytes(spark) -> int:
+def broadcast_budget(spark) -> int:
     value = spark.conf.get("reelrank.broadcast.maxBytes", None)
     return int(value) if value else DEFAULT_MAX_BROADCAST_BYTES
 
 
-def _matrix(features: pa.Array, n: int) -> np.ndarray:
+def factor_matrix(features: pa.Array, n: int) -> np.ndarray:
     """A list<float> Arrow column as an (n, rank) float64 matrix."""
     if isinstance(features, pa.ChunkedArray):
         features = features.combine_chunks()
@@ -87,7 +87,7 @@ def _kernel(cand_ids: np.ndarray, cand: np.ndarray, k: int, metric: str, exclude
             if n == 0:
                 continue
             qids = batch.column(query_id).to_numpy(zero_copy_only=False).astype(np.int64)
-            qmat = _matrix(batch.column("features"), n)
+            qmat = factor_matrix(batch.column("features"), n)
             excl = batch.column(exclude_col) if exclude_col else None
             out_q, out_pos, out_c, out_s = [], [], [], []
             for lo in range(0, n, step):
@@ -128,16 +128,16 @@ def _kernel(cand_ids: np.ndarray, cand: np.ndarray, k: int, metric: str, exclude
     return score_batches
 
 
-def _collect_side(df: DataFrame, id_col: str):
+def collect_factors(df: DataFrame, id_col: str):
     """Collect a size-checked factor side as (sorted ids, float64 matrix)."""
     table = df.select(F.col(id_col).cast("long").alias("id"), "features").toArrow()
     ids = table.column("id").to_numpy().astype(np.int64)
-    mat = _matrix(table.column("features"), len(ids))
+    mat = factor_matrix(table.column("features"), len(ids))
     order = np.argsort(ids, kind="stable")
     return ids[order], mat[order]
 
 
-def _side_stats(df: DataFrame) -> tuple[int, int]:
+def factor_side_stats(df: DataFrame) -> tuple[int, int]:
     row = df.agg(F.count("*").alias("n"), F.max(F.size("features")).alias("r")).first()
     return int(row["n"]), int(row["r"] or 0)
 
@@ -160,8 +160,8 @@ def factor_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
         raise ValueError(f"output column names must differ: {out_names}")
     q_name, pos_name, c_name, s_name = out_names
     schema = f"{q_name} long, {pos_name} int, {c_name} long, {s_name} double"
-    budget = max_broadcast_bytes or _max_broadcast_bytes(spark)
-    n_cand, rank = _side_stats(candidates)
+    budget = max_broadcast_bytes or broadcast_budget(spark)
+    n_cand, rank = factor_side_stats(candidates)
     cand_bytes = n_cand * (rank * 8 + 8)
     qcols = [F.col(query_id).cast("long").alias(query_id), "features"]
     if exclude_col:
@@ -172,7 +172,7 @@ def factor_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
         return _broadcast_candidates(spark, queries, candidates, k, query_id, cand_id, metric,
                                      exclude_self, exclude_col, out_names, schema)
 
-    n_query, _ = _side_stats(queries)
+    n_query, _ = factor_side_stats(queries)
     if n_query * (rank * 8 + 8) <= budget and not exclude_col:
         # Few queries, many candidates: broadcast the queries, keep a running
         # top k per query within each candidate partition, then merge the
@@ -200,7 +200,7 @@ def factor_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
 
 def _broadcast_candidates(spark, queries, candidates, k, query_id, cand_id, metric,
                           exclude_self, exclude_col, out_names, schema):
-    cand_ids, cand = _collect_side(candidates, cand_id)
+    cand_ids, cand = collect_factors(candidates, cand_id)
     bc = spark.sparkContext.broadcast((cand_ids, cand))
 
     def run(batches):
@@ -221,7 +221,7 @@ def _merge_top(best_s, best_i, new_s, new_i, k):
 
 def _broadcast_queries(spark, queries, candidates, k, query_id, cand_id, metric,
                        exclude_self, out_names, schema):
-    q_ids, q_mat = _collect_side(queries, query_id)
+    q_ids, q_mat = collect_factors(queries, query_id)
     bc = spark.sparkContext.broadcast((q_ids, q_mat))
     q_name, pos_name, c_name, s_name = out_names
 
@@ -236,7 +236,7 @@ def _broadcast_queries(spark, queries, candidates, k, query_id, cand_id, metric,
             if n == 0:
                 continue
             cids = batch.column(cand_id).to_numpy(zero_copy_only=False).astype(np.int64)
-            cmat = _matrix(batch.column("features"), n)
+            cmat = factor_matrix(batch.column("features"), n)
             s = qmat @ cmat.T
             if metric == "cosine":
                 s = s / np.sqrt(q_sq[:, None] * (cmat * cmat).sum(axis=1)[None, :])

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions import dot, fold_title, norm_sq, title_key
-from reelrank.operators.topk import (_collect_side, _matrix, _side_stats, factor_top_k,
-                                     _max_broadcast_bytes)
+from reelrank.operators.topk import (collect_factors, factor_matrix, factor_side_stats,
+                                     factor_top_k, broadcast_budget)
 from reelrank.session import scratch_path
-from reelrank.sources.files import read_export, write_csv, write_parquet
+from reelrank.sources.files import write_csv, write_parquet
 from reelrank.sources.tables import Tables
 
 TOP_K = 5
@@ -159,8 +159,8 @@ def score_matrix(user_factors: DataFrame, movie_factors: DataFrame,
     expands into its block of scores.
     """
     spark = user_factors.sparkSession
-    n_movies, rank = _side_stats(movie_factors)
-    n_chunks = max(1, -(-n_movies * (rank * 8 + 8) // _max_broadcast_bytes(spark)))
+    n_movies, rank = factor_side_stats(movie_factors)
+    n_chunks = max(1, -(-n_movies * (rank * 8 + 8) // broadcast_budget(spark)))
     users = user_factors.select(F.col("user_id").cast("long").alias("user_id"), "features")
     if n_chunks == 1:
         return _score_block(users, movie_factors, min_score)
@@ -176,7 +176,7 @@ def score_matrix(user_factors: DataFrame, movie_factors: DataFrame,
 def _score_block(users: DataFrame, movie_factors: DataFrame,
                  min_score: float | None) -> DataFrame:
     spark = users.sparkSession
-    movie_ids, mat = _collect_side(movie_factors, "movie_id")
+    movie_ids, mat = collect_factors(movie_factors, "movie_id")
     bc = spark.sparkContext.broadcast((movie_ids, mat))
     threshold = -np.inf if min_score is None else float(min_score)
 
@@ -187,7 +187,7 @@ def _score_block(users: DataFrame, movie_factors: DataFrame,
             if n == 0 or len(ids) == 0:
                 continue
             uids = batch.column("user_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            u = _matrix(batch.column("features"), n)
+            u = factor_matrix(batch.column("features"), n)
             step = max(1, (8 * 1024 * 1024) // max(1, len(ids)))
             for lo in range(0, n, step):
                 s = u[lo:lo + step] @ m.T
