@@ -32,13 +32,19 @@ def earliest_copies(batch: DataFrame) -> DataFrame:
 
 def _not_stored(spark: SparkSession, fresh: DataFrame, root: str, batch_id: int,
                 part_col: str) -> DataFrame:
-    """Rows of ``fresh`` whose event_id no earlier batch stored, pruned to touched partitions."""
+    """Rows of ``fresh`` whose event_id no earlier batch stored.
+
+    Copies of an event share its partition, so only the partitions this batch
+    touches are read; their values (a batch spans few days) are listed
+    explicitly, which lets Spark prune every other partition of the table.
+    """
     stored = read_batches(spark, root)
     if stored is None:
         return fresh
-    touched = fresh.select(part_col).distinct()
-    earlier = (stored.where(F.col("batch_id") < batch_id)
-               .join(touched, part_col, "left_semi")
+    touched = [r[0] for r in fresh.select(part_col).distinct().collect()]
+    if not touched:
+        return fresh
+    earlier = (stored.where(F.col(part_col).isin(touched) & (F.col("batch_id") < batch_id))
                .select("event_id"))
     return fresh.join(earlier, "event_id", "left_anti")
 
@@ -94,20 +100,30 @@ def trending_hourly_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     lateness = F.expr(f"INTERVAL {ALLOWED_LATENESS_SECONDS} SECONDS")
     window_len = F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
 
-    def close_windows(lo, hi, batch_id: int) -> None:
+    def close_windows(lo: int | None, hi: int | None, batch_id: int) -> None:
+        """Emit the windows of hours in [lo, hi) (open-ended where None)."""
         stored = read_batches(spark, store)
         if stored is None:
             return
-        ends = _hour_start(F.col("hour")) + window_len + lateness
-        cond = ends < F.lit(hi) if hi is not None else F.lit(True)
+        cond = F.col("batch_id") <= batch_id
         if lo is not None:
-            cond = cond & (ends >= F.lit(lo))
-        counts = (stored.where(F.col("batch_id") <= batch_id).where(cond)
+            cond = cond & (F.col("hour") >= lo) & (F.col("day") >= F.date_from_unix_date(
+                F.lit(lo // 24)))
+        if hi is not None:
+            cond = cond & (F.col("hour") < hi) & (F.col("day") <= F.date_from_unix_date(
+                F.lit((hi - 1) // 24)))
+        counts = (stored.where(cond)
                   .groupBy(_hour_start(F.col("hour")).alias("window_start"), "movie_id")
                   .agg(F.count("*").alias("n_events"),
                        F.count_distinct("user_id").alias("n_viewers")))
         write_batch(counts, emitted, batch_id)
 
+    # Hours h whose window can no longer change once arrivals reach ``hw``:
+    # (h + 1) hours + lateness < hw, i.e. h < ceil((hw - 1 hour - lateness) / 1 hour).
+    closed_below = F.ceil((F.unix_micros(F.max("received_at"))
+                           - (WINDOW_SECONDS + ALLOWED_LATENESS_SECONDS) * 1_000_000)
+                          / (WINDOW_SECONDS * 1_000_000)).cast("long")
+
     def process(batch: DataFrame, batch_id: int) -> None:
         window_end = _hour_start(_hour(F.col("started_at"))) + window_len
         on_time = batch.where(F.col("received_at") <= window_end + lateness)
@@ -116,11 +132,10 @@ def trending_hourly_stream(spark: SparkSession, landing_dir: str, out_dir: str,
         new = _not_stored(spark, fresh, store, batch_id, "day")
         write_batch(new.select("event_id", "user_id", "movie_id", "hour", "day"),
                     store, batch_id, ["day"])
-        high = batch.agg(F.max("received_at").alias("hw"))
-        write_batch(high, progress, batch_id)
+        write_batch(batch.agg(closed_below.alias("closed_below")), progress, batch_id)
         marks = read_batches(spark, progress)
-        before = marks.where(F.col("batch_id") < batch_id).agg(F.max("hw")).first()[0]
-        now = marks.where(F.col("batch_id") <= batch_id).agg(F.max("hw")).first()[0]
+        before = marks.where(F.col("batch_id") < batch_id).agg(F.max("closed_below")).first()[0]
+        now = marks.where(F.col("batch_id") <= batch_id).agg(F.max("closed_below")).first()[0]
         if now is not None and (before is None or now > before):
             close_windows(before, now, batch_id)
 
@@ -128,7 +143,8 @@ def trending_hourly_stream(spark: SparkSession, landing_dir: str, out_dir: str,
                         .option("checkpointLocation", checkpoint_dir))
     if flush:
         marks = read_batches(spark, progress)
-        last = marks.agg(F.max("hw"), F.max("batch_id")).first() if marks is not None else None
+        last = (marks.agg(F.max("closed_below"), F.max("batch_id")).first()
+                if marks is not None else None)
         if last is not None and last[1] is not None:
             close_windows(last[0], None, int(last[1]) + 1)
     return read_trending(spark, out_dir)
