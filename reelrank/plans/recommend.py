@@ -81,12 +81,15 @@ def titled(recs: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def recommended_titles_for_user(user_factors: DataFrame, movie_factors: DataFrame,
-                                movies: DataFrame, users: DataFrame) -> DataFrame:
-    """The titled top-5 of the users in ``users`` (a frame with user_id); unknown users get none.
+                                movies: DataFrame, users: DataFrame | list[int]) -> DataFrame:
+    """The titled top-5 of the given users (ids, or a frame of user_id); unknown users get none.
 
     The filter runs before scoring, so only the requested users are scored.
     """
-    chosen = user_factors.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    if isinstance(users, DataFrame):
+        chosen = user_factors.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    else:
+        chosen = user_factors.where(F.col("user_id").isin([int(u) for u in users]))
     return titled(top_movies_per_user(chosen, movie_factors), movies) \
         .select("pos", "movie_id", "title", "score")
 
@@ -290,10 +293,8 @@ def recommended_titles_for_user_job(spark: SparkSession, data_dir: str,
                                     user_id: int | None = None) -> DataFrame:
     """Titled top 5 of one user; by default the smallest user id of the model."""
     t = Tables(spark, data_dir)
-    if user_id is None:
-        users = t.user_factors.agg(F.min("user_id").alias("user_id"))
-    else:
-        users = spark.range(1).select(F.lit(user_id).cast("long").alias("user_id"))
+    users = t.user_factors.agg(F.min("user_id").alias("user_id")) if user_id is None \
+        else [user_id]
     return recommended_titles_for_user(t.user_factors, t.movie_factors, t.movies, users)
 
 

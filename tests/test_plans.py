@@ -22,6 +22,17 @@ def test_user_lookup_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(rating)]" in plan
 
 
+def test_one_user_lookups_filter_at_the_scan(spark, sf001):
+    from reelrank.plans import serving
+    t = Tables(spark, sf001)
+    plan = _plan(serving.top_history_for_users(t.movie_ratings, t.movies, [7]))
+    assert "EqualTo(user_id,7)" in plan or "In(user_id, [7])" in plan
+    got = serving.top_history_for_user_job(spark, sf001, user_id=7).collect()
+    want = [r for r in serving.top_history_all_users(t.movie_ratings, t.movies).collect()
+            if r.user_id == 7]
+    assert sorted(tuple(r) for r in got) == sorted(tuple(r)[1:] for r in want)
+
+
 def test_history_top_ten_is_a_group_limit(spark, sf001):
     from reelrank.plans import serving
     t = Tables(spark, sf001)
