@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions import dot, fold_title, norm_sq, title_key
-from reelrank.operators.topk import (collect_factors, factor_matrix, factor_side_stats,
-                                     factor_top_k, broadcast_budget)
+from reelrank.operators.topk import (broadcast_budget, collect_factors, factor_matrix,
+                                     factor_side_stats, factor_top_k)
+from reelrank.plans.catalog import MOVIE_GENRES_CTE, movie_genres
 from reelrank.session import scratch_path
 from reelrank.sources.files import write_csv, write_parquet
 from reelrank.sources.tables import Tables
@@ -80,6 +81,20 @@ def titled(recs: DataFrame, movies: DataFrame) -> DataFrame:
             .select("user_id", "pos", "movie_id", "title", "score"))
 
 
+def recommendation_diversity(recs: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user: how many movies were recommended and how many distinct genres they span.
+
+    Genres are those of the catalog (``catalog.movie_genres``); recommended
+    movies missing from the catalog count as recommended but add no genre.
+    """
+    genres = recs.select("user_id", "movie_id").join(movie_genres(movies), "movie_id")
+    per_user = recs.groupBy("user_id").agg(F.count("*").alias("n_recommended"))
+    spans = genres.groupBy("user_id").agg(F.count_distinct("genre").alias("n_genres"))
+    return (per_user.join(spans, "user_id", "left")
+            .select("user_id", "n_recommended",
+                    F.coalesce("n_genres", F.lit(0)).alias("n_genres")))
+
+
 def recommended_titles_for_user(user_factors: DataFrame, movie_factors: DataFrame,
                                 movies: DataFrame, users: DataFrame | list[int]) -> DataFrame:
     """The titled top-5 of the given users (ids, or a frame of user_id); unknown users get none.
@@ -289,6 +304,11 @@ def titled_recommendations_all_users_job(spark: SparkSession, data_dir: str) ->
     return titled(top_movies_per_user(t.user_factors, t.movie_factors), t.movies)
 
 
+def recommendation_diversity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return recommendation_diversity(top_movies_per_user(t.user_factors, t.movie_factors), t.movies)
+
+
 def recommended_titles_for_user_job(spark: SparkSession, data_dir: str,
                                     user_id: int | None = None) -> DataFrame:
     """Titled top 5 of one user; by default the smallest user id of the model."""
@@ -491,3 +511,11 @@ SELECT movie_id, CAST(pos AS INTEGER) AS pos, user_id, score FROM (
   FROM user_factors u, movie_factors m WHERE m.movie_id IN (SELECT movie_id FROM wanted))
 WHERE pos <= 5
 """
+
+RECOMMENDATION_DIVERSITY_SQL = f"""
+WITH {MOVIE_GENRES_CTE},
+r AS ({RECOMMEND_TOP5_ALL_USERS_SQL})
+SELECT r.user_id, count(DISTINCT r.movie_id) AS n_recommended, count(DISTINCT g.genre) AS n_genres
+FROM r LEFT JOIN movie_genres g ON g.movie_id = r.movie_id
+GROUP BY r.user_id
+"""
