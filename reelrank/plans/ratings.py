@@ -123,6 +123,19 @@ def monthly_rating_counts(ratings: DataFrame) -> DataFrame:
                  F.count_distinct("movie_id").alias("n_movies")))
 
 
+def rating_values_by_month(ratings: DataFrame) -> DataFrame:
+    """Per UTC month of rated_at and rating value (null included): rows and share of the month.
+
+    A change in which values occur (a new scale, a burst of invalid values)
+    shows up as a shift of the monthly shares.
+    """
+    month = utc_month("rated_at").alias("month")
+    counts = ratings.groupBy(month, "rating").agg(F.count("*").alias("n"))
+    return counts.select("month", "rating", "n",
+                         (F.col("n") / F.sum("n").over(Window.partitionBy("month")))
+                         .alias("share"))
+
+
 def ratings_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ratings_quality_report(t.movie_ratings, t.movies)
@@ -158,6 +171,10 @@ def rating_value_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_value_histogram(Tables(spark, data_dir).movie_ratings)
 
 
+def rating_values_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_values_by_month(Tables(spark, data_dir).movie_ratings)
+
+
 def monthly_rating_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_rating_counts(Tables(spark, data_dir).movie_ratings)
 
@@ -231,6 +248,13 @@ SELECT rating, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
 FROM movie_ratings GROUP BY rating
 """
 
+RATING_VALUES_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE) AS month, rating,
+       count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE)) AS share
+FROM movie_ratings GROUP BY 1, 2
+"""
+
 MONTHLY_RATING_COUNTS_SQL = """
 SELECT CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE) AS month, count(*) AS n_rows,
        count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies
