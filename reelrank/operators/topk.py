@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 # Scores computed per kernel step: rows x candidates, bounding task memory to ~64 MB.
 SCORE_CELLS_PER_STEP = 8 * 1024 * 1024
+# Most partial (query, candidate) rows the per-partition top-k may send to the final merge.
+PARTIAL_ROWS_BUDGET = 200_000_000
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column], k: int,
@@ -267,5 +269,10 @@ def _broadcast_queries(spark, queries, candidates, k, query_id, cand_id, metric,
                  pa.array(np.concatenate(rows_c)), pa.array(np.concatenate(rows_s))],
                 names=[q_name, pos_name, c_name, s_name])
 
-    return candidates.select(F.col(cand_id).cast("long").alias(cand_id), "features") \
-        .mapInArrow(run, schema)
+    # Every candidate partition sends up to k rows per query to the merge, so
+    # merge partitions (no shuffle) until that volume fits the budget.
+    cands = candidates.select(F.col(cand_id).cast("long").alias(cand_id), "features")
+    max_parts = max(1, PARTIAL_ROWS_BUDGET // max(1, len(q_ids) * k))
+    if cands.rdd.getNumPartitions() > max_parts:
+        cands = cands.coalesce(max_parts)
+    return cands.mapInArrow(run, schema)

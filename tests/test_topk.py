@@ -103,3 +103,18 @@ def test_score_matrix_in_chunks_equals_single_broadcast(spark):
     finally:
         spark.conf.unset("reelrank.broadcast.maxBytes")
     assert whole == chunked and len(whole) > 0
+
+
+def test_partial_merge_with_coalesced_candidates(spark, monkeypatch):
+    from reelrank.operators import topk
+    rng = np.random.default_rng(9)
+    q_rows = [(i, list(rng.normal(size=3))) for i in range(6)]
+    c_rows = [(50 + i, list(rng.normal(size=3))) for i in range(200)]
+    q = _frame(spark, q_rows, "user_id")
+    c = _frame(spark, c_rows, "movie_id").repartition(12)
+    monkeypatch.setattr(topk, "PARTIAL_ROWS_BUDGET", 40)
+    got = factor_top_k(q, c, 3, query_id="user_id", cand_id="movie_id",
+                       max_broadcast_bytes=600).collect()
+    want = _brute(q_rows, c_rows, 3)
+    got = sorted(tuple(r) for r in got)
+    assert [g[:3] for g in got] == [w[:3] for w in want]
