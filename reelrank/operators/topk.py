@@ -276,3 +276,12 @@ def _broadcast_queries(spark, queries, candidates, k, query_id, cand_id, metric,
     if cands.rdd.getNumPartitions() > max_parts:
         cands = cands.coalesce(max_parts)
     return cands.mapInArrow(run, schema)
+
+
+def preview(df: DataFrame, n: int, order_by: list | None = None) -> DataFrame:
+    """The first n rows; with ``order_by`` they are the same rows on every run.
+
+    Spark plans an ordered limit as a per-partition top n followed by one small
+    merge, so only n rows per partition ever move.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import dot, fold_title, norm_sq, title_key
 from reelrank.operators.topk import (broadcast_budget, collect_factors, factor_matrix,
-                                     factor_side_stats, factor_top_k)
+                                     factor_side_stats, factor_top_k, preview)
 from reelrank.plans.catalog import MOVIE_GENRES_CTE, movie_genres
 from reelrank.session import scratch_path
 from reelrank.sources.files import write_csv, write_parquet
@@ -65,7 +65,7 @@ def result_export(recs: DataFrame) -> DataFrame:
 
 def result_preview(recs: DataFrame, n: int = 15) -> DataFrame:
     """The first n recommendation rows in (user_id, pos) order."""
-    return recs.orderBy("user_id", "pos").limit(n).select("user_id", "pos", "movie_id")
+    return preview(recs, n, ["user_id", "pos"]).select("user_id", "pos", "movie_id")
 
 
 def recommendation_coverage(recs: DataFrame) -> DataFrame:
