@@ -91,9 +91,10 @@ def trending_hourly_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
     Lateness is a property of each event (arrival versus its window's end), so
     late copies are filtered without state.  On-time events are stored once per
-    event_id, partitioned by playback day and carrying their hour.  A window is emitted exactly once, in the
-    batch whose arrivals first pass its end plus the allowed lateness; ``flush``
-    also emits the windows still open when the input is exhausted.
+    event_id, partitioned by playback day and carrying their hour.  A window is
+    emitted exactly once, in the batch whose arrivals first pass its end plus
+    the allowed lateness; ``flush`` also emits the windows still open when the
+    input is exhausted (a later run re-emits them when they really close).
     """
     events = read_landing(spark, landing_dir, WATCH_EVENT_SCHEMA, max_files_per_trigger)
     store, progress, emitted = f"{out_dir}/events", f"{out_dir}/progress", f"{out_dir}/windows"
