@@ -136,6 +136,35 @@ def rating_values_by_month(ratings: DataFrame) -> DataFrame:
                          .alias("share"))
 
 
+def rating_scale_changes(ratings: DataFrame) -> DataFrame:
+    """Per month: how far its mix of rating values moved from the previous month's.
+
+    The distance is the total variation between the two months' shares of each
+    value (null included): half the sum of absolute share differences, 0 when
+    the mix is unchanged and 1 when no value is shared.  The first month has no
+    previous month and no row.
+    """
+    shares = rating_values_by_month(ratings).select("month", "rating", "share")
+    # One row per month with data: a small frame, so ordering it in one window is cheap.
+    months = shares.select("month").distinct()
+    chain = months.select(F.col("month").alias("previous_month"),
+                          F.lead("month").over(Window.orderBy("month")).alias("month")) \
+        .where(F.col("month").isNotNull())
+    before = (shares.withColumnRenamed("month", "previous_month")
+              .join(chain, "previous_month")
+              .select(F.col("month").alias("m0"), F.col("previous_month").alias("p0"),
+                      F.col("rating").alias("r0"), F.col("share").alias("s0")))
+    now = (shares.join(chain, "month")
+           .select(F.col("month").alias("m1"), F.col("previous_month").alias("p1"),
+                   F.col("rating").alias("r1"), F.col("share").alias("s1")))
+    both = now.join(before, (F.col("m1") == F.col("m0")) & F.col("r1").eqNullSafe(F.col("r0")),
+                    "full")
+    diff = F.abs(F.coalesce("s1", F.lit(0.0)) - F.coalesce("s0", F.lit(0.0)))
+    return (both.select(F.coalesce("m1", "m0").alias("month"),
+                        F.coalesce("p1", "p0").alias("previous_month"), diff.alias("d"))
+            .groupBy("month", "previous_month").agg((F.sum("d") / 2).alias("distance")))
+
+
 def ratings_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ratings_quality_report(t.movie_ratings, t.movies)
@@ -175,6 +204,10 @@ def rating_values_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_values_by_month(Tables(spark, data_dir).movie_ratings)
 
 
+def rating_scale_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_scale_changes(Tables(spark, data_dir).movie_ratings)
+
+
 def monthly_rating_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_rating_counts(Tables(spark, data_dir).movie_ratings)
 
@@ -255,6 +288,21 @@ SELECT CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE) AS month, ra
 FROM movie_ratings GROUP BY 1, 2
 """
 
+RATING_SCALE_CHANGES_SQL = f"""
+WITH s AS ({RATING_VALUES_BY_MONTH_SQL}),
+m AS (SELECT month, lag(month) OVER (ORDER BY month) AS previous_month
+      FROM (SELECT DISTINCT month FROM s)),
+cur AS (SELECT m.month, m.previous_month, s.rating, s.share
+        FROM s JOIN m ON s.month = m.month WHERE m.previous_month IS NOT NULL),
+prev AS (SELECT m.month, m.previous_month, s.rating, s.share
+         FROM s JOIN m ON s.month = m.previous_month)
+SELECT coalesce(cur.month, prev.month) AS month,
+       coalesce(cur.previous_month, prev.previous_month) AS previous_month,
+       sum(abs(coalesce(cur.share, 0) - coalesce(prev.share, 0))) / 2 AS distance
+FROM cur FULL JOIN prev ON cur.month = prev.month AND cur.rating IS NOT DISTINCT FROM prev.rating
+GROUP BY 1, 2
+"""
+
 MONTHLY_RATING_COUNTS_SQL = """
 SELECT CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE) AS month, count(*) AS n_rows,
        count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies
