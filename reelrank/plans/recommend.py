@@ -19,6 +19,7 @@ from reelrank.operators.topk import (broadcast_budget, collect_factors, factor_m
 from reelrank.plans.catalog import MOVIE_GENRES_CTE, movie_genres
 from reelrank.session import scratch_path
 from reelrank.sources.files import write_csv, write_parquet
+from reelrank.sources.lines import as_text_export
 from reelrank.sources.tables import Tables
 
 TOP_K = 5
@@ -59,8 +60,7 @@ def top_users_per_movie(user_factors: DataFrame, movie_factors: DataFrame,
 
 def result_export(recs: DataFrame) -> DataFrame:
     """The legacy ``result`` export: userId and movieId as text, one row per recommendation."""
-    return recs.select(F.col("user_id").cast("string").alias("userId"),
-                       F.col("movie_id").cast("string").alias("movieId"))
+    return as_text_export(recs, {"userId": "user_id", "movieId": "movie_id"})
 
 
 def result_preview(recs: DataFrame, n: int = 15) -> DataFrame:
