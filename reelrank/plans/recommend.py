@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions import dot, fold_title, norm_sq, title_key
+from reelrank.functions.vectors import factor_rank
 from reelrank.operators.topk import (broadcast_budget, collect_factors, factor_matrix,
                                      factor_side_stats, factor_top_k, preview)
 from reelrank.plans.catalog import MOVIE_GENRES_CTE, movie_genres
@@ -224,9 +225,10 @@ def score_pairs(ratings: DataFrame, user_factors: DataFrame,
     """Every rating row whose user and movie have factors, with the model's score."""
     u = user_factors.select("user_id", F.col("features").alias("uf"))
     m = movie_factors.select("movie_id", F.col("features").alias("mf"))
+    rank = factor_rank(movie_factors)
     return (ratings.select("user_id", "movie_id", "rating")
             .join(u, "user_id").join(m, "movie_id")
-            .select("user_id", "movie_id", "rating", dot("uf", "mf").alias("score")))
+            .select("user_id", "movie_id", "rating", dot("uf", "mf", rank).alias("score")))
 
 
 def training_rmse(ratings: DataFrame, user_factors: DataFrame,

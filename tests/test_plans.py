@@ -48,3 +48,11 @@ def test_similarity_jobs_have_no_pair_products(spark, sf001):
                recommend.similar_users(t.user_factors)):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_rating_scores_stay_in_generated_code(spark, sf001):
+    t = Tables(spark, sf001)
+    plan = _plan(recommend.score_pairs(t.movie_ratings, t.user_factors, t.movie_factors))
+    scoring = [line for line in plan.splitlines() if "Project" in line and "mf" in line
+               and "* cast" in line]
+    assert scoring and all(line.lstrip(" +-:").startswith("*(") for line in scoring)
