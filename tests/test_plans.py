@@ -54,7 +54,7 @@ def test_rating_scores_stay_in_generated_code(spark, sf001):
     t = Tables(spark, sf001)
     df = recommend.score_pairs(t.movie_ratings, t.user_factors, t.movie_factors)
     df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     scoring = [line for line in plan.splitlines() if "Project" in line and "mf" in line
                and "* cast" in line]
     assert scoring and all(line.lstrip(" +-:").startswith("*(") for line in scoring)
