@@ -17,3 +17,12 @@ def test_runner_writes_parquet(spark, sf0001, tmp_path):
     cli.main(["movie_rating_stats", "--data", sf0001, "--out", out])
     assert spark.read.parquet(out).count() == \
         cli.find_job("movie_rating_stats")(spark, sf0001).count()
+
+
+def test_runner_writes_csv(spark, sf0001, tmp_path):
+    from reelrank.sources.files import read_export
+    out = str(tmp_path / "short")
+    cli.main(["short_titles", "--data", sf0001, "--out", out, "--format", "csv"])
+    back = read_export(spark, out)
+    assert back.columns == ["movie_id", "title", "short_title"]
+    assert back.count() == cli.find_job("short_titles")(spark, sf0001).count()
