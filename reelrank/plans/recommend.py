@@ -141,8 +141,7 @@ def recommend_unseen(user_factors: DataFrame, movie_factors: DataFrame, ratings:
     A user's rated set has at most one entry per catalog movie, so it travels
     with the user's row into the scoring kernel, which skips those movies.
     """
-    rated = (ratings.select("user_id", "movie_id").distinct()
-             .groupBy("user_id").agg(F.collect_list("movie_id").alias("rated")))
+    rated = ratings.groupBy("user_id").agg(F.collect_set("movie_id").alias("rated"))
     queries = user_factors.join(rated, "user_id", "left")
     return factor_top_k(queries, movie_factors, k, query_id="user_id", cand_id="movie_id",
                         exclude_col="rated", out_names=("user_id", "pos", "movie_id", "score"))
@@ -264,8 +263,7 @@ def popular_fallback(ratings: DataFrame, movies: DataFrame, user_factors: DataFr
     popularity = (catalog.join(raters, "movie_id", "left")
                   .select("movie_id", F.array(F.coalesce("n_raters", F.lit(0))
                                               .cast("float")).alias("features")))
-    rated = (ratings.select("user_id", "movie_id").distinct()
-             .groupBy("user_id").agg(F.collect_list("movie_id").alias("rated")))
+    rated = ratings.groupBy("user_id").agg(F.collect_set("movie_id").alias("rated"))
     cold = (rated.join(user_factors.select("user_id"), "user_id", "left_anti")
             .select("user_id", F.array(F.lit(1.0).cast("float")).alias("features"), "rated"))
     ranked = factor_top_k(cold, popularity, k, query_id="user_id", cand_id="movie_id",
