@@ -119,3 +119,45 @@ def test_upsert_resumes_and_equals_latest_ratings(spark, movie_ratings, tmp_path
     assert _rows(got) == _rows(rating_plans.latest_rating_per_pair(movie_ratings))
     again = rating_streams.upsert_daily_batches(movie_ratings, table)
     assert _rows(again) == _rows(got)
+
+
+def _forget_last_commit(checkpoint):
+    """Make the next run replay the last batch, as after a stop between write and commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return int(last)
+
+
+def test_replayed_batches_change_nothing(spark, events, movie_ratings, tmp_path):
+    tmp, parts = _stage(events, ["received_at", "event_id"], 3, str(tmp_path / "ev"))
+    landing = str(tmp_path / "landing")
+    _release(tmp, parts, landing, 3)
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    first = _rows(event_streams.dedup_events_stream(spark, landing, table, ckpt,
+                                                    max_files_per_trigger=1))
+    _forget_last_commit(ckpt)
+    again = _rows(event_streams.dedup_events_stream(spark, landing, table, ckpt,
+                                                    max_files_per_trigger=1))
+    assert again == first and len({r[0] for r in again}) == len(again)
+
+    out, ckpt2 = str(tmp_path / "trend"), str(tmp_path / "ckpt2")
+    first = _rows(event_streams.trending_hourly_stream(spark, landing, out, ckpt2,
+                                                       max_files_per_trigger=1, flush=True))
+    _forget_last_commit(ckpt2)
+    again = _rows(event_streams.trending_hourly_stream(spark, landing, out, ckpt2,
+                                                       max_files_per_trigger=1, flush=True))
+    assert again == first
+
+    rtmp, rparts = _stage(movie_ratings, ["loaded_at"], 3, str(tmp_path / "r"))
+    rlanding = str(tmp_path / "rlanding")
+    _release(rtmp, rparts, rlanding, 3)
+    stats, ckpt3 = str(tmp_path / "stats"), str(tmp_path / "ckpt3")
+    first = _rows(rating_streams.live_movie_stats_stream(spark, rlanding, stats, ckpt3,
+                                                         max_files_per_trigger=1))
+    _forget_last_commit(ckpt3)
+    again = _rows(rating_streams.live_movie_stats_stream(spark, rlanding, stats, ckpt3,
+                                                         max_files_per_trigger=1))
+    assert again == first
