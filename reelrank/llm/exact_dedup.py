@@ -24,6 +24,15 @@ from reelrank.session import scratch_path
 ARRIVAL = "digest binary, id long, source string"
 STATE = "digest binary, first struct<id: long, source: string>, arrived long, batch long"
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Small stores neither reserve disk space ahead nor upload whole snapshots each time.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def normalised(text: Column) -> Column:
     """The text that is compared: runs of white space count as one space, null as empty."""
@@ -51,9 +60,9 @@ def update_state(spark: SparkSession, landing: str, state_dir: str, checkpoint:
     the same folder.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass",
-                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    session.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in {**STATE_STORE, "spark.sql.shuffle.partitions":
+                        spark.conf.get("spark.sql.shuffle.partitions")}.items():
+        session.conf.set(name, value)
     grouped = (session.readStream.schema(ARRIVAL).parquet(landing)
                .groupBy("digest").agg(F.min(F.struct("id", "source")).alias("first"),
                                       F.count("*").alias("arrived")))
