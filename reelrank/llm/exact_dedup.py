@@ -32,6 +32,7 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+SALTS = 16
 
 
 def normalised(text: Column) -> Column:
@@ -97,8 +98,12 @@ def duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.select(digest(normalised(F.col(text_col))).alias("digest"),
                         F.col(id_col).cast("long").alias("id"),
                         normalised(F.col(text_col)).alias("content"))
-    same = (texts.join(hits.hint("shuffle_hash"), "digest")
-            .groupBy("digest").agg(F.min("content").alias("low"), F.max("content").alias("high")))
+    # A hot group is compared in parts, whose lowest and highest texts then meet.
+    salt = F.pmod(F.xxhash64("id"), F.lit(SALTS)).alias("salt")
+    parts = hits.select("digest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long").alias("salt"))
+    same = (texts.select("*", salt).join(parts.hint("shuffle_hash"), ["digest", "salt"])
+            .groupBy("digest", "salt").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+            .groupBy("digest").agg(F.min("low").alias("low"), F.max("high").alias("high")))
     mixed = stored(same.where("low <> high").select("digest"), "shared-digests")
     groups = state.select("digest", F.col("first.id").alias("keep_id"),
                           F.col("arrived").alias("group_size"))
