@@ -100,7 +100,7 @@ def duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         normalised(F.col(text_col)).alias("content"))
     # A hot group is compared in parts, whose lowest and highest texts then meet.
     salt = F.pmod(F.xxhash64("id"), F.lit(SALTS)).alias("salt")
-    parts = hits.select("digest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long").alias("salt"))
+    parts = hits.select("digest", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1))).alias("salt"))
     same = (texts.select("*", salt).join(parts.hint("shuffle_hash"), ["digest", "salt"])
             .groupBy("digest", "salt").agg(F.min("content").alias("low"), F.max("content").alias("high"))
             .groupBy("digest").agg(F.min("low").alias("low"), F.max("high").alias("high")))
