@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import read_documents
+from reelrank.llm.common import Recent, no_cycle_search, read_documents
 
 # The split pattern that belongs to the rank file.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -30,7 +30,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 GAP = (1 << 31) - 1  # stands before, between and after pieces; nothing merges with it
 COMMON = 40  # places a merge must have on average to be applied to whole arrays
 BLOCK_BYTES = 3 << 20
-MEMO_PIECES = 400_000
+MEMO_PIECES = 250_000
 
 
 class MergeReplay:
@@ -198,13 +198,15 @@ def decode_ids(ids: bytes | None, tokens: dict[int, bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
-def encode_texts(texts: list[str], model: MergeReplay, memo: dict[str, bytes],
-                 pattern: str = PATTERN) -> list[bytes]:
-    """Ids of each text; ``memo`` keeps the ids of pieces seen before."""
+def piece_memo(model: MergeReplay) -> Recent:
+    return Recent(MEMO_PIECES, lambda pieces: model.encode([p.encode() for p in pieces]))
+
+
+def encode_texts(texts: list[str], memo: Recent, pattern: str = PATTERN) -> list[bytes]:
+    """Ids of each text; ``memo`` encodes the pieces it has not seen lately, all together."""
     cut = list(map(regex.compile(pattern).findall, texts))
-    new = list(set().union(*cut) - memo.keys())
-    memo.update(zip(new, model.encode([p.encode() for p in new])))
-    return [b"".join(map(memo.__getitem__, pieces)) for pieces in cut]
+    ids = memo.look_up(set().union(*cut))
+    return [b"".join(map(ids, pieces)) for pieces in cut]
 
 
 def blocks(batch: pa.RecordBatch, column: int = 1) -> Iterator[pa.RecordBatch]:
@@ -229,12 +231,11 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id",
     text.  The rank file must be readable at ``rank_path`` on every node.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, memo = replay(rank_path), {}
-        for batch in batches:
-            for part in blocks(batch):
-                ids = encode_texts([t or "" for t in part.column(1).to_pylist()], model, memo)
-                if len(memo) > MEMO_PIECES:
-                    memo = {}
+        model = replay(rank_path)
+        memo = piece_memo(model)
+        with no_cycle_search():
+            for part in (p for batch in batches for p in blocks(batch)):
+                ids = encode_texts([t or "" for t in part.column(1).to_pylist()], memo)
                 found = {"id": part.column(0), "ids": pa.array(ids, pa.binary())}
                 if with_octets:
                     found["octets"] = pa.array([decode_ids(i, model.tokens) for i in ids], pa.binary())

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import gc
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +32,40 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Recent:
+    """Values computed for keys that were used recently.
+
+    Once ``size`` keys have gathered, they are set aside; a key that is used again moves back, the
+    others go when the next generation is full.
+    """
+
+    def __init__(self, size: int, make: Callable[[list], list]):
+        self.size, self.make = size, make
+        self.now: dict = {}
+        self.past: dict = {}
+
+    def look_up(self, keys: set) -> Callable:
+        """A function from each of ``keys`` to its value."""
+        if len(self.now) > self.size:
+            self.now, self.past = {}, self.now
+        new = keys - self.now.keys()
+        known = new & self.past.keys()
+        missing = list(new - known)
+        self.now.update([(k, self.past[k]) for k in known])
+        self.now.update(zip(missing, self.make(missing)))
+        return self.now.__getitem__
+
+
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Pause Python's search for cyclic garbage while a task holds millions of plain objects."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id of ``links (a, b)``; a component is its smallest id.
 

@@ -17,7 +17,9 @@ Spark only has to rank the pieces of each length and look their places up.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,14 +30,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelrank.llm.common import read_documents, stored
+from reelrank.llm.common import Recent, no_cycle_search, read_documents, stored
 
 MAX_TOKENS = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1  # closes every document
 STEPS = 64  # coarse length steps of a sequence
 PATTERN_PIECES = 4
-MEMO_WORDS = 500_000
+ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+").findall
+MEMO_WORDS = 300_000
 SALTS = 64  # parts in which the pieces of one length are ranked
 
 
@@ -49,14 +52,43 @@ def tokenizer(path: str) -> Tokenizer:
     return found
 
 
-def token_ids(texts: list[bytes], model: Tokenizer, memo: dict[bytes, bytes]) -> list[bytes]:
-    """Ids of each text as little-endian 32-bit integers; this vocabulary drops white space,
-    so words are encoded on their own and remembered."""
+def encode_words(words: list[bytes], model: Tokenizer, pieces: dict[str, bytes]) -> list[bytes]:
+    """Ids of words without white space, packed; ``pieces`` remembers the parts they share.
+
+    Printable ASCII words are split by ``ASCII_PIECES``, which does what the tokenizer's own
+    normalizer and splitter do to them; all others go through those.
+    """
+    normal, split = model.normalizer.normalize_str, model.pre_tokenizer.pre_tokenize_str
+    merge, found = model.model.tokenize, []
+    for word in words:
+        text = word.decode()
+        parts = (ASCII_PIECES(text.lower()) if text.isascii() and text.isprintable()
+                 else [p for p, _ in split(normal(text))])
+        for part in parts:
+            if part not in pieces:
+                pieces[part] = array("I", [t.id for t in merge(part)]).tobytes()
+        found.append(b"".join([pieces[p] for p in parts]))
+    return found
+
+
+def word_memo(model: Tokenizer) -> Recent:
+    """Remembers the ids of words and of the parts they share."""
+    pieces: dict[str, bytes] = {}
+
+    def make(words: list[bytes]) -> list[bytes]:
+        if len(pieces) > MEMO_WORDS:
+            pieces.clear()
+        return encode_words(words, model, pieces)
+
+    return Recent(MEMO_WORDS, make)
+
+
+def token_ids(texts: list[bytes], memo: Recent) -> list[bytes]:
+    """Ids of each text as 32-bit integers; this vocabulary drops white space, so words are
+    encoded on their own."""
     words = [t.split() for t in texts]
-    new = list(set().union(*words) - memo.keys())
-    coded = model.encode_batch([w.decode() for w in new], add_special_tokens=False)
-    memo.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
-    return [b"".join(map(memo.__getitem__, w)) for w in words]
+    ids = memo.look_up(set().union(*words))
+    return [b"".join(map(ids, w)) for w in words]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
@@ -69,22 +101,23 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     end = np.uint32(END_ID).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, memo = tokenizer(tokenizer_path), {}
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                rows = []
-                texts = [t or b"" for t in part.column(1).to_pylist()]
-                for key, ids in zip(part.column(0).to_pylist(), token_ids(texts, model, memo)):
-                    ids += end
-                    for n, a in enumerate(range(0, len(ids), 4 * max_tokens)):
-                        cut = ids[a:a + 4 * max_tokens]
-                        rows.append((key, n, a // 4, len(cut) // 4, cut))
-                if len(memo) > MEMO_WORDS:
-                    memo = {}
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (
-                    pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                    names=["id", "piece", "start", "length", "ids"])
+        memo = word_memo(tokenizer(tokenizer_path))
+        with no_cycle_search():
+            for batch in batches:
+                for at in range(0, batch.num_rows, 500):
+                    yield cut(batch.slice(at, 500), memo)
+
+    def cut(part: pa.RecordBatch, memo: Recent) -> pa.RecordBatch:
+        rows = []
+        texts = [t or b"" for t in part.column(1).to_pylist()]
+        for key, ids in zip(part.column(0).to_pylist(), token_ids(texts, memo)):
+            ids += end
+            for n, a in enumerate(range(0, len(ids), 4 * max_tokens)):
+                piece = ids[a:a + 4 * max_tokens]
+                rows.append((key, n, a // 4, len(piece) // 4, piece))
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (
+            pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
+            names=["id", "piece", "start", "length", "ids"])
 
     return (docs.select(F.col(id_col).cast("long").alias("id"),
                         F.col(text_col).cast("binary").alias("text"))

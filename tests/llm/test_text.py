@@ -39,7 +39,7 @@ def test_ids_match_the_published_encoder_and_decode_again(spark, published):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(st.sampled_from("aabbeehtn  \n'sé漢の1!"), max_size=60), max_size=5))
 def test_any_text_encodes_like_the_published_encoder(published, texts):
-    found = byte_bpe.encode_texts(texts, byte_bpe.replay(RANKS), {})
+    found = byte_bpe.encode_texts(texts, byte_bpe.piece_memo(byte_bpe.replay(RANKS)))
     assert [np.frombuffer(i, "<u4").tolist() for i in found] == [published.encode_ordinary(t) for t in texts]
 
 
