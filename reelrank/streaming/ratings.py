@@ -71,10 +71,11 @@ def upsert_daily_batches(ratings: DataFrame, table_dir: str,
     """Merge each UTC day of delivered ratings (by loaded_at) into a current-ratings table.
 
     The table holds one row per (user, movie): the latest by rated_at, then
-    loaded_at, then rating.  Each run merges all days after the last applied
-    one (up to ``through_day``) into a new snapshot and then records the last
-    applied day, so a stopped run is simply run again; re-applying a day
-    changes nothing because the merge keeps the maximum.
+    loaded_at, then rating.  Each run merges the last applied day again, for
+    rows delivered since, and all days after it (up to ``through_day``) into a
+    new snapshot and then records the last applied day, so a stopped run is
+    simply run again; re-applying a day changes nothing because the merge keeps
+    the maximum.
     """
     spark = ratings.sparkSession
     progress = f"{table_dir}/progress"
@@ -84,7 +85,7 @@ def upsert_daily_batches(ratings: DataFrame, table_dir: str,
     day = utc_date("loaded_at")
     pending = ratings.where(F.col("rating").isNotNull())
     if last is not None:
-        pending = pending.where(day > F.lit(last))
+        pending = pending.where(day >= F.lit(last))
     if through_day is not None:
         pending = pending.where(day <= F.lit(through_day).cast("date"))
     newest = pending.agg(F.max(day)).first()[0]

@@ -121,6 +121,17 @@ def test_upsert_resumes_and_equals_latest_ratings(spark, movie_ratings, tmp_path
     assert _rows(again) == _rows(got)
 
 
+def test_upsert_takes_rows_that_arrive_later_on_an_applied_day(spark, tmp_path):
+    rows = spark.sql("""
+        SELECT 1L AS user_id, id AS movie_id, 3.0D AS rating, TIMESTAMP'2022-01-01 08:00' AS rated_at,
+               TIMESTAMP'2022-01-02 08:00' + make_interval(0, 0, 0, 0, CAST(id AS INT)) AS loaded_at
+        FROM range(2)""")
+    table = str(tmp_path / "current")
+    rating_streams.upsert_daily_batches(rows.where("movie_id = 0"), table)
+    got = rating_streams.upsert_daily_batches(rows, table)
+    assert sorted(r["movie_id"] for r in got.collect()) == [0, 1]
+
+
 def _forget_last_commit(checkpoint):
     """Make the next run replay the last batch, as after a stop between write and commit."""
     commits = os.path.join(checkpoint, "commits")
