@@ -164,19 +164,18 @@ def factor_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
     schema = f"{q_name} long, {pos_name} int, {c_name} long, {s_name} double"
     budget = max_broadcast_bytes or broadcast_budget(spark)
     n_cand, rank = factor_side_stats(candidates)
+    if n_cand == 0:
+        return spark.createDataFrame([], schema)
     cand_bytes = n_cand * (rank * 8 + 8)
     qcols = [F.col(query_id).cast("long").alias(query_id), "features"]
     if exclude_col:
         qcols.append(exclude_col)
     queries = queries.select(*qcols)
 
-    if cand_bytes <= budget:
-        return _broadcast_candidates(spark, queries, candidates, k, query_id, cand_id, metric,
-                                     exclude_self, exclude_col, out_names, schema)
-
-    n_query, _ = factor_side_stats(queries)
-    if n_query * (rank * 8 + 8) <= budget and not exclude_col:
-        # Few queries, many candidates: broadcast the queries, keep a running
+    # The smaller side is broadcast; queries with their own exclusions stay distributed.
+    n_query = n_cand if exclude_col else factor_side_stats(queries)[0]
+    if n_query < n_cand and n_query * (rank * 8 + 8) <= budget:
+        # Fewer queries than candidates: broadcast the queries, keep a running
         # top k per query within each candidate partition, then merge the
         # partial lists, so each partition sends at most k rows per query.
         partial = _broadcast_queries(spark, queries, candidates, k, query_id, cand_id, metric,
@@ -185,6 +184,10 @@ def factor_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
                                  [F.desc(s_name), F.asc(c_name)], k, pos_name)
         return merged.select(q_name, pos_name, c_name, s_name)
 
+    if cand_bytes <= budget:
+        return _broadcast_candidates(spark, queries, candidates, k, query_id, cand_id, metric,
+                                     exclude_self, exclude_col, out_names, schema)
+
     # Both sides too large: broadcast the candidates one hash chunk at a time.
     n_chunks = int(-(-cand_bytes // budget))
     chunk = F.pmod(F.xxhash64(F.col(cand_id)), F.lit(n_chunks))
@@ -221,53 +224,56 @@ def _merge_top(best_s, best_i, new_s, new_i, k):
     return np.take_along_axis(s, order, axis=1), np.take_along_axis(i, order, axis=1)
 
 
-def _broadcast_queries(spark, queries, candidates, k, query_id, cand_id, metric,
-                       exclude_self, out_names, schema):
-    q_ids, q_mat = collect_factors(queries, query_id)
-    bc = spark.sparkContext.broadcast((q_ids, q_mat))
-    q_name, pos_name, c_name, s_name = out_names
+def _query_kernel(qids: np.ndarray, qmat: np.ndarray, k: int, metric: str, exclude_self: bool,
+                  cand_id: str, out_names: tuple[str, str, str, str]):
+    """A mapInArrow function keeping each broadcast query's best k over a candidate partition."""
+    nq = len(qids)
+    q_sq = (qmat * qmat).sum(axis=1)
 
-    def run(batches):
-        qids, qmat = bc.value
-        nq = len(qids)
-        q_sq = (qmat * qmat).sum(axis=1)
-        best_s = np.full((nq, 0), -np.inf)
-        best_i = np.zeros((nq, 0), dtype=np.int64)
+    def score_batches(batches):
+        best_s = np.full((nq, k), -np.inf)
+        best_i = np.full((nq, k), np.iinfo(np.int64).max)
         for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
             cids = batch.column(cand_id).to_numpy(zero_copy_only=False).astype(np.int64)
             cmat = factor_matrix(batch.column("features"), n)
-            s = qmat @ cmat.T
-            if metric == "cosine":
-                s = s / np.sqrt(q_sq[:, None] * (cmat * cmat).sum(axis=1)[None, :])
-            if exclude_self:
-                s[qids[:, None] == cids[None, :]] = -np.inf
-            kk = min(k, n)
-            part = np.argpartition(-s, kk - 1, axis=1)[:, :kk]
-            # Cells tied with a row's cut value are all kept so the id order decides.
-            kth = np.take_along_axis(s, part, axis=1).min(axis=1)
-            keep = s >= kth[:, None]
-            width = int(keep.sum(axis=1).max())
-            order = np.argsort(~keep, axis=1, kind="stable")[:, :width]
-            cand_s = np.take_along_axis(s, order, axis=1)
-            cand_s[~np.take_along_axis(keep, order, axis=1)] = -np.inf
-            best_s, best_i = _merge_top(best_s, best_i, cand_s, cids[order], k)
-        rows_q, rows_p, rows_c, rows_s = [], [], [], []
-        for r in range(nq):
-            ok = np.isfinite(best_s[r])
-            m = int(ok.sum())
-            if m:
-                rows_q.append(np.full(m, qids[r], dtype=np.int64))
-                rows_p.append(np.arange(1, m + 1, dtype=np.int32))
-                rows_c.append(best_i[r][ok])
-                rows_s.append(best_s[r][ok])
-        if rows_q:
+            step = max(1, SCORE_CELLS_PER_STEP // n)
+            for lo in range(0, nq, step):
+                at = slice(lo, lo + step)
+                s = qmat[at] @ cmat.T
+                if metric == "cosine":
+                    s = s / np.sqrt(q_sq[at, None] * (cmat * cmat).sum(axis=1)[None, :])
+                if exclude_self:
+                    s[qids[at, None] == cids[None, :]] = -np.inf
+                kk = min(k, n)
+                part = np.argpartition(-s, kk - 1, axis=1)[:, :kk]
+                # Cells tied with a row's cut value are all kept so the id order decides.
+                kth = np.take_along_axis(s, part, axis=1).min(axis=1)
+                keep = s >= kth[:, None]
+                width = int(keep.sum(axis=1).max())
+                order = np.argsort(~keep, axis=1, kind="stable")[:, :width]
+                cand_s = np.take_along_axis(s, order, axis=1)
+                cand_s[~np.take_along_axis(keep, order, axis=1)] = -np.inf
+                best_s[at], best_i[at] = _merge_top(best_s[at], best_i[at], cand_s, cids[order], k)
+        found = np.isfinite(best_s)
+        if found.any():
+            rows = np.nonzero(found)[0]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(rows_q)), pa.array(np.concatenate(rows_p)),
-                 pa.array(np.concatenate(rows_c)), pa.array(np.concatenate(rows_s))],
-                names=[q_name, pos_name, c_name, s_name])
+                [pa.array(qids[rows]), pa.array((found.cumsum(axis=1)[found]).astype(np.int32)),
+                 pa.array(best_i[found]), pa.array(best_s[found])], names=list(out_names))
+
+    return score_batches
+
+
+def _broadcast_queries(spark, queries, candidates, k, query_id, cand_id, metric,
+                       exclude_self, out_names, schema):
+    q_ids, q_mat = collect_factors(queries, query_id)
+    bc = spark.sparkContext.broadcast((q_ids, q_mat))
+
+    def run(batches):
+        yield from _query_kernel(*bc.value, k, metric, exclude_self, cand_id, out_names)(batches)
 
     # Every candidate partition sends up to k rows per query to the merge, so
     # merge partitions (no shuffle) until that volume fits the budget.

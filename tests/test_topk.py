@@ -1,9 +1,13 @@
 """The factor top-k operator: exact ties, exclusions, cosine, and all three strategies."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.operators import topk
 from reelrank.operators.topk import factor_top_k, top_k_per_group
 
 
@@ -118,3 +122,25 @@ def test_partial_merge_with_coalesced_candidates(spark, monkeypatch):
     want = _brute(q_rows, c_rows, 3)
     got = sorted(tuple(r) for r in got)
     assert [g[:3] for g in got] == [w[:3] for w in want]
+
+
+def test_memory_stays_bounded_with_many_broadcast_queries():
+    rng = np.random.default_rng(3)
+    queries, found = rng.integers(-9, 9, (60_000, 2)).astype(float), rng.integers(-9, 9, (2_000, 2))
+    batch = pa.record_batch([pa.array(range(2_000)), pa.array(found.astype(float).tolist())],
+                            names=["c", "features"])
+    run = topk._query_kernel(np.arange(60_000), queries, 2, "dot", False, "c", ("q", "pos", "c", "s"))
+    tracemalloc.start()
+    out = next(run(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1_000_000_000  # all scores at once take three times that
+    scores = queries[:50] @ found.T
+    want = [int(c) for row in scores for c in np.lexsort((np.arange(2_000), -row))[:2]]
+    assert out.column(2).to_pylist()[:100] == want
+
+
+def test_no_candidates_give_no_rows(spark):
+    queries = spark.createDataFrame([(1, [1.0, 2.0])], "q long, features array<float>")
+    none = spark.createDataFrame([], "c long, features array<float>")
+    assert topk.factor_top_k(queries, none, 3, query_id="q", cand_id="c").count() == 0
