@@ -20,6 +20,7 @@ EVENT_COLUMNS = ["event_id", "user_id", "movie_id", "started_at", "received_at",
 # Events count for an hourly window when they arrive at most this long after it ends.
 ALLOWED_LATENESS_SECONDS = 2 * 3600
 WINDOW_SECONDS = 3600
+WINDOW_SCHEMA = "window_start timestamp, movie_id bigint, n_events bigint, n_viewers bigint"
 
 
 def earliest_copies(batch: DataFrame) -> DataFrame:
@@ -93,19 +94,20 @@ def trending_hourly_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     late copies are filtered without state.  On-time events are stored once per
     event_id, partitioned by playback day and carrying their hour.  A window is
     emitted exactly once, in the batch whose arrivals first pass its end plus
-    the allowed lateness; ``flush`` also emits the windows still open when the
-    input is exhausted (a later run re-emits them when they really close).
+    the allowed lateness; ``flush`` also shows the windows still open when the
+    input is exhausted.  Open windows have a folder of their own, which every run
+    replaces, and give way to the final counts once they close.
     """
     events = read_landing(spark, landing_dir, WATCH_EVENT_SCHEMA, max_files_per_trigger)
-    store, progress, emitted = f"{out_dir}/events", f"{out_dir}/progress", f"{out_dir}/windows"
+    store, progress = f"{out_dir}/events", f"{out_dir}/progress"
     lateness = F.expr(f"INTERVAL {ALLOWED_LATENESS_SECONDS} SECONDS")
     window_len = F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
 
-    def close_windows(lo: int | None, hi: int | None, batch_id: int) -> None:
-        """Emit the windows of hours in [lo, hi) (open-ended where None)."""
+    def count_windows(lo: int | None, hi: int | None, batch_id: int) -> DataFrame | None:
+        """The windows of hours in [lo, hi) (open-ended where None)."""
         stored = read_batches(spark, store)
         if stored is None:
-            return
+            return None
         cond = F.col("batch_id") <= batch_id
         if lo is not None:
             cond = cond & (F.col("hour") >= lo) & (F.col("day") >= F.date_from_unix_date(
@@ -113,11 +115,10 @@ def trending_hourly_stream(spark: SparkSession, landing_dir: str, out_dir: str,
         if hi is not None:
             cond = cond & (F.col("hour") < hi) & (F.col("day") <= F.date_from_unix_date(
                 F.lit((hi - 1) // 24)))
-        counts = (stored.where(cond)
-                  .groupBy(_hour_start(F.col("hour")).alias("window_start"), "movie_id")
-                  .agg(F.count("*").alias("n_events"),
-                       F.count_distinct("user_id").alias("n_viewers")))
-        write_batch(counts, emitted, batch_id)
+        return (stored.where(cond)
+                .groupBy(_hour_start(F.col("hour")).alias("window_start"), "movie_id")
+                .agg(F.count("*").alias("n_events"),
+                     F.count_distinct("user_id").alias("n_viewers")))
 
     # Hours h whose window can no longer change once arrivals reach ``hw``:
     # (h + 1) hours + lateness < hw, i.e. h < ceil((hw - 1 hour - lateness) / 1 hour).
@@ -138,22 +139,32 @@ def trending_hourly_stream(spark: SparkSession, landing_dir: str, out_dir: str,
         before = marks.where(F.col("batch_id") < batch_id).agg(F.max("closed_below")).first()[0]
         now = marks.where(F.col("batch_id") <= batch_id).agg(F.max("closed_below")).first()[0]
         if now is not None and (before is None or now > before):
-            close_windows(before, now, batch_id)
+            closed = count_windows(before, now, batch_id)
+            if closed is not None:
+                write_batch(closed, f"{out_dir}/windows", batch_id)
 
     run_until_caught_up(events.writeStream.foreachBatch(process)
                         .option("checkpointLocation", checkpoint_dir))
-    if flush:
-        marks = read_batches(spark, progress)
-        last = (marks.agg(F.max("closed_below"), F.max("batch_id")).first()
-                if marks is not None else None)
-        if last is not None and last[1] is not None:
-            close_windows(last[0], None, int(last[1]) + 1)
+    marks = read_batches(spark, progress)
+    if marks is not None:
+        below, last_batch = marks.agg(F.max("closed_below"), F.max("batch_id")).first()
+        still_open = count_windows(below, None, last_batch)
+        if still_open is not None:
+            write_batch(still_open if flush else still_open.limit(0), f"{out_dir}/open", 0)
     return read_trending(spark, out_dir)
 
 
 def read_trending(spark: SparkSession, out_dir: str) -> DataFrame:
-    emitted = read_batches(spark, f"{out_dir}/windows")
-    if emitted is None:
-        return spark.createDataFrame(
-            [], "window_start timestamp, movie_id bigint, n_events bigint, n_viewers bigint")
-    return emitted.select("window_start", "movie_id", "n_events", "n_viewers")
+    """The closed windows, and the open ones if the last run flushed them."""
+    windows = spark.createDataFrame([], WINDOW_SCHEMA)
+    closed = read_batches(spark, f"{out_dir}/windows", WINDOW_SCHEMA)
+    if closed is not None:
+        windows = closed.select(*windows.columns)
+    flushed = read_batches(spark, f"{out_dir}/open", WINDOW_SCHEMA)
+    if flushed is not None:
+        # A run that stopped after closing windows may not have replaced the open ones yet.
+        below = read_batches(spark, f"{out_dir}/progress").agg(F.max("closed_below")).first()[0]
+        if below is not None:
+            flushed = flushed.where(F.col("window_start") >= _hour_start(F.lit(below)))
+        windows = windows.unionByName(flushed.select(*windows.columns))
+    return windows

@@ -78,6 +78,20 @@ def test_trending_stream_survives_restart(spark, events, tmp_path):
     assert got.groupBy("window_start", "movie_id").count().where("count > 1").count() == 0
 
 
+def test_flushed_windows_give_way_to_later_counts(spark, events, tmp_path):
+    tmp, parts = _stage(events, ["received_at", "event_id"], 4, str(tmp_path / "ev"))
+
+    def run(name, *releases):
+        for upto in releases:
+            _release(tmp, parts, str(tmp_path / name), upto)
+            found = event_streams.trending_hourly_stream(
+                spark, str(tmp_path / name), str(tmp_path / f"{name}-out"),
+                str(tmp_path / f"{name}-ckpt"), flush=True)
+        return _rows(found)
+
+    assert run("stepwise", 2, 3, 4) == run("at-once", 4)
+
+
 def test_history_stream_is_exactly_once(spark, movie_ratings, tmp_path):
     tmp, parts = _stage(movie_ratings, ["loaded_at"], 4, str(tmp_path / "r"))
     landing = str(tmp_path / "landing")
