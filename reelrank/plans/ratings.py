@@ -13,6 +13,8 @@ RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "loaded_at"]
 LATE_AFTER_SECONDS = 2 * 86400
 # Fewest distinct raters a movie needs to enter the best-rated list.
 MIN_RATERS = 50
+# A month whose mix of rating values moved further than this from the month before raises an alert.
+SCALE_CHANGE_ALERT = 0.1
 
 
 def catalog_ids(movies: DataFrame) -> DataFrame:
@@ -20,11 +22,11 @@ def catalog_ids(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id").distinct()
 
 
-def ratings_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row per data-quality check with the number of rows it flags."""
+def ratings_quality_report(ratings: DataFrame, movies: DataFrame, *by: str) -> DataFrame:
+    """One row per data-quality check with the number of rows it flags, for each group of ``by``."""
     known = catalog_ids(movies).withColumn("known", F.lit(True))
     late = (F.unix_micros("loaded_at") - F.unix_micros("rated_at")) > LATE_AFTER_SECONDS * 1_000_000
-    totals = (ratings.join(known, "movie_id", "left")
+    totals = (ratings.join(known, "movie_id", "left").groupBy(*by)
               .agg(F.count("*").alias("rows"),
                    F.count_if(F.col("rating").isNull()).alias("null_rating"),
                    F.count_if(F.col("rating").isNotNull() & ~is_half_star("rating"))
@@ -40,9 +42,9 @@ def ratings_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
               ("repeated_pairs", F.col("rows") - F.col("distinct_pairs")),
               ("unknown_movie", F.col("unknown_movie")),
               ("late_rows", F.col("late_rows"))]
-    return totals.select(F.explode(F.array(*[
+    return totals.select(*by, F.explode(F.array(*[
         F.struct(F.lit(name).alias("check"), value.cast("bigint").alias("n"))
-        for name, value in checks])).alias("c")).select("c.check", "c.n")
+        for name, value in checks])).alias("c")).select(*by, "c.check", "c.n")
 
 
 def distinct_ratings(ratings: DataFrame) -> DataFrame:
@@ -165,6 +167,27 @@ def rating_scale_changes(ratings: DataFrame) -> DataFrame:
             .groupBy("month", "previous_month").agg((F.sum("d") / 2).alias("distance")))
 
 
+def sharp_scale_changes(ratings: DataFrame, threshold: float) -> DataFrame:
+    """(month, distance) of the months whose mix of rating values moved by more than ``threshold``."""
+    return (rating_scale_changes(ratings).where(F.round("distance", 9) > threshold)
+            .select("month", "distance"))
+
+
+def rating_scale_alerts(ratings: DataFrame, movies: DataFrame,
+                        threshold: float = SCALE_CHANGE_ALERT) -> DataFrame:
+    """The months with a sharp change of the rating scale, each with its data-quality checks."""
+    alerts = sharp_scale_changes(ratings, threshold)
+    rows = ratings.withColumn("month", utc_month("rated_at"))
+    rows = rows.join(alerts.select("month"), "month", "left_semi")
+    return (ratings_quality_report(rows, movies, "month").join(alerts, "month")
+            .select("month", "distance", "check", "n"))
+
+
+def rating_scale_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return rating_scale_alerts(t.movie_ratings, t.movies)
+
+
 def ratings_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ratings_quality_report(t.movie_ratings, t.movies)
@@ -303,6 +326,23 @@ FROM cur FULL JOIN prev ON cur.month = prev.month AND cur.rating IS NOT DISTINCT
 GROUP BY 1, 2
 """
 
+RATING_SCALE_ALERTS_SQL = f"""
+WITH a AS (SELECT month, distance FROM ({RATING_SCALE_CHANGES_SQL}) WHERE round(distance, 9) > 0.1),
+t AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE) AS month, count(*) AS rows,
+         count(*) FILTER (WHERE rating IS NULL) AS null_rating,
+         count(*) FILTER (WHERE rating IS NOT NULL AND NOT ({_HALF_STAR})) AS invalid_rating,
+         count(*) - count(DISTINCT {{'u': user_id, 'm': movie_id, 'r': rating, 'a': rated_at,
+                                    'l': loaded_at}}) AS repeated_rows,
+         count(*) - count(DISTINCT {{'u': user_id, 'm': movie_id}}) AS repeated_pairs,
+         count(*) FILTER (WHERE movie_id NOT IN (SELECT movie_id FROM movies)) AS unknown_movie,
+         count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(rated_at) > 172800000000) AS late_rows
+  FROM movie_ratings GROUP BY 1)
+SELECT month, distance, "check", n FROM a JOIN (
+  UNPIVOT t ON rows, null_rating, invalid_rating, repeated_rows, repeated_pairs, unknown_movie,
+               late_rows INTO NAME "check" VALUE n) USING (month)
+"""
+
 MONTHLY_RATING_COUNTS_SQL = """
 SELECT CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE) AS month, count(*) AS n_rows,
        count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies
