@@ -107,8 +107,14 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
     texts = seen.pop(-1, 0)
     idf = np.log((1 + texts) / (1 + np.array([seen.get(i, 0) for i in range(DIMS)]))) + 0.1
 
+    # A hash thins each language to about twice its sample first, so that the ranking of a
+    # very common language stays small.
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    place = F.pmod(F.xxhash64("id", F.lit("thin")), F.lit(1 << 30)) / (1 << 30)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (rows.select("id", "lang").withColumn("at", F.row_number().over(order))
+    chosen = (rows.select("id", "lang").join(F.broadcast(sizes), "lang")
+              .where(place * F.col("size") < 2 * sample)
+              .withColumn("at", F.row_number().over(order))
               .where(F.col("at") <= sample).select("id", "lang").distinct())
 
     def group(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
