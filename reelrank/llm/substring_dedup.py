@@ -1,13 +1,12 @@
 """Finds and removes passages that repeat across documents.
 
-Texts are cut into variable chunks where a gear rolling hash of the last bytes falls
-below a bound.  The cuts depend on nothing else, so a passage is cut alike in every text
-and an insertion moves only the chunks around it.  Chunks are compared by digest; a run of
-neighbouring chunks that all occurred earlier is a repeated passage if it is long
-enough.  The occurrence with the smallest document id, then position, stays.
-
-Cuts lie after white space, or between characters of scripts written without spaces, so
-what is removed consists of whole words.
+Positions are picked where a gear rolling hash of the next 32 bytes is the smallest among its
+neighbours.  The choice depends on nothing else, so a passage has the same positions in every
+text.  At each of them the next ``min_bytes`` bytes are compared by digest with the whole corpus;
+neighbouring matches with one place of one earlier text join to a repeated passage, whose whole
+text that document holds.  The occurrence with the smallest document id, then position, stays.
+
+Passages start and end between words, or between characters of scripts written without spaces.
 """
 
 from __future__ import annotations
@@ -23,8 +22,11 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.common import read_documents
 
-CHUNK_WORDS = 6  # on average
-MIN_BYTES = 72  # of a run of repeated chunks, about a dozen words
+MIN_BYTES = 72  # of a repeated passage, about a dozen words
+GRAM = 32  # bytes that decide whether a position is picked
+# One of so many neighbouring positions is picked at least: every repeated passage of
+# MIN_BYTES + NEIGHBOURS - 1 bytes is found, and shorter ones if a position lies early enough.
+NEIGHBOURS = 64
 GEAR = np.random.default_rng(42).integers(0, 1 << 32, 256, dtype=np.uint32)
 PART = 1 << 20
 
@@ -39,23 +41,39 @@ def gear_hash(octets: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def chunk_ends(octets: np.ndarray) -> np.ndarray:
-    """Where the chunks of a text end."""
-    following = np.append(octets[1:], 0)
-    space = (octets == 32) | ((octets >= 9) & (octets <= 13))
-    next_space = (following == 32) | ((following >= 9) & (following <= 13))
+def _sliding(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The smallest or largest of each NEIGHBOURS values in a row."""
+    shift = 1
+    while shift < NEIGHBOURS:
+        values = pick(values[:-shift], values[shift:])
+        shift *= 2
+    return values
+
+
+def picked_positions(octets: np.ndarray) -> np.ndarray:
+    """Where the hash of the next bytes is the smallest of some NEIGHBOURS positions in a row."""
+    found, beside = [], NEIGHBOURS - 1
+    for at in range(0, len(octets), PART):  # whole texts, in parts that overlap by the neighbours
+        base = max(at - beside, 0)
+        hashes = gear_hash(octets[base:at + PART + beside + GRAM - 1])[GRAM - 1:]
+        if len(hashes) < NEIGHBOURS:
+            continue
+        lowest = np.pad(_sliding(np.minimum, hashes), beside)
+        places = np.flatnonzero(_sliding(np.maximum, lowest) == hashes) + base
+        found.append(places[(places >= at) & (places < at + PART)])
+    return np.concatenate(found) if found else np.zeros(0, np.int64)
+
+
+def word_places(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a passage may start and where it may end."""
+    space = np.concatenate([[True], (octets == 32) | ((octets >= 9) & (octets <= 13)), [True]])
+    before, after = space[:-1], space[1:]
     # Three-byte and longer characters stand for a word each where no spaces part them.
-    places = np.flatnonzero((space & ~next_space) | ((octets >= 0x80) & (following >= 0xE3)))
-    if not len(places) or places[-1] != len(octets) - 1:
-        places = np.append(places, len(octets) - 1)
-    hashes = np.empty(len(places), np.uint32)
-    for at in range(0, len(octets), PART):  # whole texts, in parts that overlap by the window
-        a, b = np.searchsorted(places, (at, at + PART))
-        base = max(at - 31, 0)
-        hashes[a:b] = gear_hash(octets[base:at + PART])[places[a:b] - base]
-    cut = hashes < np.uint32((1 << 32) // CHUNK_WORDS)
-    cut[-1] = True
-    return places[cut] + 1
+    apart = np.append((np.append(0, octets[:-1]) >= 0x80) & (octets >= 0xE3), False)
+    starts = (before & ~after) | apart
+    ends = starts | (after & ~before)
+    starts[0] = ends[-1] = True
+    return np.flatnonzero(starts), np.flatnonzero(ends)
 
 
 def text_key(text: bytes) -> int:
@@ -63,63 +81,121 @@ def text_key(text: bytes) -> int:
     return xxhash.xxh32_intdigest(text) & 0xFFFF
 
 
-def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, copy, place, digest)``, one row per chunk.
+def positions(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """``(id, spot, digest)`` of the next ``min_bytes`` bytes at each picked position of ``docs (id, text)``.
 
-    ``copy`` is the text's key; ``place`` holds start and size in bytes of the UTF-8 text, 32 bits each.
+    ``spot`` holds the text's key and the position in its UTF-8 bytes, 32 bits each.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
-                rows = [(i, t) for i, t in zip(*(batch.column(c).slice(at, 200).to_pylist()
-                                                 for c in (0, 1))) if t]
-                if not rows:
-                    continue
-                ends = [chunk_ends(np.frombuffer(t, np.uint8)) for _, t in rows]
-                starts = [np.append(0, e[:-1]) for e in ends]
-                sizes = [len(e) for e in ends]
-                # White space at the end is not compared: a passage may end a line or not.
-                digests = [digest(t[a:b].rstrip()) for (_, t), s, e in zip(rows, starts, ends)
-                           for a, b in zip(s.tolist(), e.tolist())]
-                start = np.concatenate(starts)
-                yield pa.record_batch([
-                    pa.array([i for i, _ in rows], pa.int64()).take(
-                        pa.array(np.repeat(np.arange(len(rows)), sizes))),
-                    pa.array(np.repeat([text_key(t) for _, t in rows], sizes).astype(np.int32)),
-                    pa.array(start << 32 | (np.concatenate(ends) - start)),
-                    pa.array(np.array(digests, np.uint64).view(np.int64))],
-                    names=["id", "copy", "place", "digest"])
-
-    return (docs.select(F.col(id_col).cast("long").alias("id"),
-                        F.col(text_col).cast("binary").alias("text"))
-            .mapInArrow(run, "id long, copy int, place long, digest long"))
+                ids, spots, digests = [], [], []
+                for i, text in zip(*(batch.column(c).slice(at, 200).to_pylist() for c in (0, 1))):
+                    if i is None or text is None or len(text) < min_bytes:
+                        continue
+                    places = picked_positions(np.frombuffer(text, np.uint8))
+                    places = places[places <= len(text) - min_bytes]
+                    ids.append(np.full(len(places), i, np.int64))
+                    spots.append(places | text_key(text) << 32)
+                    digests += [digest(text[p:p + min_bytes]) for p in places.tolist()]
+                if digests:
+                    yield pa.record_batch([pa.array(np.concatenate(ids)), pa.array(np.concatenate(spots)),
+                                           pa.array(np.array(digests, np.uint64).view(np.int64))],
+                                          names=["id", "spot", "digest"])
+
+    return docs.mapInArrow(run, "id long, spot long, digest long")
+
+
+def _joined(min_bytes: int):
+    """Joins the matches of each text that continue one another, and keeps those that others do not cover."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            found = batch.column("found")
+            spot, first_id, first_spot = (found.flatten().field(c).to_numpy() for c in range(3))
+            row = np.repeat(np.arange(batch.num_rows), found.value_lengths().to_numpy())
+            order = np.lexsort((spot, spot - first_spot, first_id, row))
+            row, spot, first_id, first_spot = (a[order] for a in (row, spot, first_id, first_spot))
+            new = np.ones(len(row), bool)
+            new[1:] = ((np.diff(row) != 0) | (np.diff(first_id) != 0) | (np.diff(spot - first_spot) != 0)
+                       | (np.diff(spot) > min_bytes))
+            at = np.flatnonzero(new)
+            end = spot[np.append(at[1:], len(row)) - 1] + min_bytes
+            order = np.lexsort((-end, spot[at], row[at]))
+            kept: list[tuple] = []
+            for match in zip(*(a[order].tolist() for a in (row[at], spot[at], end, first_id[at], first_spot[at]))):
+                if kept and kept[-1][0] == match[0]:
+                    if match[2] <= kept[-1][2]:
+                        continue
+                    if len(kept) > 1 and kept[-2][0] == match[0] and match[1] <= kept[-2][2]:
+                        kept.pop()
+                kept.append(match)
+            row, spot, end, first_id, first_spot = (np.array(a, np.int64) for a in zip(*kept))
+            yield pa.record_batch([batch.column("id").take(pa.array(row)), pa.array(spot), pa.array(end - spot),
+                                   pa.array(first_id), pa.array(first_spot)],
+                                  names=["id", "spot", "size", "first_id", "first_spot"])
+
+    return run
+
+
+def _whole_words(min_bytes: int):
+    """Narrows the matches of each text to whole words."""
+    def passages(i: int, text: bytes, matches: list[dict]) -> Iterator[tuple]:
+        key, done = text_key(text), 0
+        matches = sorted((m for m in matches if m["spot"] >> 32 == key), key=lambda m: m["spot"])
+        if not matches:
+            return
+        starts, ends = word_places(np.frombuffer(text, np.uint8))
+        for m in matches:
+            start = m["spot"] & 0xFFFFFFFF
+            end = start + m["size"]
+            a, b = np.searchsorted(starts, start), np.searchsorted(ends, end, "right") - 1
+            if a == len(starts):
+                continue
+            start, end = max(int(starts[a]), done), int(ends[b])
+            if start < end:
+                yield i, key, start, end - start, m["first_id"]
+                done = end
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [p for row in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "matches")))
+                    for p in passages(*row)]
+            if rows:
+                ids, keys, starts, sizes, firsts = zip(*rows)
+                yield pa.record_batch([pa.array(ids), pa.array(keys, pa.int32()), pa.array(starts),
+                                       pa.array(sizes), pa.array(firsts)],
+                                      names=["id", "copy", "start", "size", "first_id"])
+
+    return run
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_bytes: int = MIN_BYTES) -> DataFrame:
     """``(id, copy, start, size, first_id)`` for each passage that occurred earlier.
 
-    ``first_id`` is the smallest id that holds its largest chunk.  A digest's first occurrence comes from an
-    aggregate that is combined on the map side, so a line that all documents share
-    reaches the shuffle once per task.  Null and empty texts have no passages.
+    ``copy`` is the text's key; ``start`` and ``size`` count bytes of the UTF-8 text.  The document
+    ``first_id`` holds the whole passage; where two passages overlap, the second is listed from the end of
+    the first.  A digest's first occurrence comes from an aggregate that is combined on the map side, so a
+    line that all documents share reaches the shuffle once per task.  Null and empty texts have no passages.
     """
-    found = chunks(docs, id_col, text_col)
-    firsts = (found.groupBy("digest")
-              .agg(F.min(F.struct("id", "copy", "place")).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("digest", "first"))
-    later = (found.join(firsts, "digest")
-             .where(F.struct("id", "copy", "place") != F.col("first"))
-             .select("id", "copy", F.shiftright("place", 32).alias("start"),
-                     F.col("place").bitwiseAND(0xFFFFFFFF).alias("size"), F.col("first.id").alias("first_id")))
-    order = Window.partitionBy("id", "copy").orderBy("start")
-    new = F.coalesce((F.lag(F.col("start") + F.col("size")).over(order) < F.col("start")).cast("int"),
-                     F.lit(1))
-    return (later.distinct().withColumn("new", new).withColumn("run", F.sum("new").over(order))
-            .groupBy("id", "copy", "run")
-            .agg(F.min("start").alias("start"), F.sum("size").alias("size"),
-                 F.max_by("first_id", F.struct("size", -F.col("start"))).alias("first_id"))
-            .where(F.col("size") >= min_bytes).drop("run"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"),
+                        F.col(text_col).cast("binary").alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
+    found = positions(texts, min_bytes)
+    firsts = (found.groupBy("digest").agg(F.min(F.struct("id", "spot")).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").select("digest", F.col("first.id").alias("first_id"),
+                                     F.col("first.spot").alias("first_spot")))
+    # A text may repeat itself, but only beside the earlier place, not across it.
+    matches = (found.join(firsts, "digest")
+               .where((F.col("id") != F.col("first_id")) | (F.col("spot") >= F.col("first_spot") + min_bytes))
+               .groupBy("id").agg(F.collect_list(F.struct("spot", "first_id", "first_spot")).alias("found"))
+               .mapInArrow(_joined(min_bytes), "id long, spot long, size long, first_id long, first_spot long"))
+    whole = matches.groupBy("id").agg(F.collect_list(F.struct("spot", "size", "first_id")).alias("matches"))
+    return (texts.join(whole, "id")
+            .mapInArrow(_whole_words(min_bytes), "id long, copy int, start long, size long, first_id long")
+            .distinct())
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id",

@@ -118,17 +118,30 @@ def test_gear_hash_rolls():
         assert rolled == found
 
 
-def test_chunks_cover_texts_and_resist_insertions(monkeypatch):
+def test_picked_positions_are_dense_and_resist_insertions(monkeypatch):
     text = words(3000).encode()
-    cut = lambda t: set(np.split(np.frombuffer(t, np.uint8), substring_dedup.chunk_ends(
-        np.frombuffer(t, np.uint8)))[i].tobytes() for i in range(len(substring_dedup.chunk_ends(
-            np.frombuffer(t, np.uint8)))))
-    whole = cut(text)
-    assert sum(map(len, whole)) <= len(text)
-    assert len(whole - cut(text[:9000] + b"inserted " + text[9000:])) <= 3
-    ends = substring_dedup.chunk_ends(np.frombuffer(text, np.uint8))
-    monkeypatch.setattr(substring_dedup, "PART", 1000)  # parts of a long text are cut alike
-    assert (substring_dedup.chunk_ends(np.frombuffer(text, np.uint8)) == ends).all()
+    pick = lambda t: substring_dedup.picked_positions(np.frombuffer(t, np.uint8))
+    whole = pick(text)
+    assert np.diff(whole).max() <= substring_dedup.NEIGHBOURS and whole[0] < substring_dedup.NEIGHBOURS
+    moved = pick(text[:9000] + b"inserted " + text[9000:])
+    near = substring_dedup.NEIGHBOURS + substring_dedup.GRAM
+    assert set(whole[whole < 9000 - 2 * near]) <= set(moved)
+    assert set(whole[whole > 9000 + near] + len(b"inserted ")) <= set(moved)
+    monkeypatch.setattr(substring_dedup, "PART", 1000)  # parts of a long text are treated alike
+    assert (pick(text) == whole).all()
+
+
+def test_common_phrases_are_no_repeated_passage(spark):
+    phrases = [words(7, 100 + i) for i in range(30)]
+    order = np.random.default_rng(3)
+    texts = [" ".join(phrases[i] for i in order.permutation(30)) for _ in range(60)]
+    octets = [t.encode() for t in texts]
+    found = substring_dedup.repeated_passages(documents(spark, texts)).collect()
+    for r in found:  # what neighbours by chance in two texts may be cut, and nothing else
+        assert octets[r["id"]][r["start"]:r["start"] + r["size"]] in octets[r["first_id"]]
+    chained = [phrases[0] + " " + words(9, 1), words(9, 2) + " " + phrases[1], words(9, 3) + " " + phrases[2],
+               " ".join([words(9, 4), *phrases[:3], words(9, 5)])]
+    assert substring_dedup.repeated_passages(documents(spark, chained)).count() == 0
 
 
 def test_shared_passages_are_cut_from_later_documents(spark):
@@ -138,7 +151,7 @@ def test_shared_passages_are_cut_from_later_documents(spark):
     docs = documents(spark, texts)
     found = substring_dedup.repeated_passages(docs).collect()
     assert {r["id"] for r in found} <= set(range(40, 80))  # first and clean documents stay whole
-    assert len({r["id"] for r in found}) >= 39
+    assert len({r["id"] for r in found}) == 40
     assert all(r["first_id"] == r["id"] - 40 for r in found)
     left = {r["doc_id"]: r["text"] for r in substring_dedup.remove_passages(
         docs, substring_dedup.repeated_passages(docs)).collect()}
