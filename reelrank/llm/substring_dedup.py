@@ -4,13 +4,14 @@ Positions are picked where a gear rolling hash of the next 32 bytes is the small
 neighbours.  The choice depends on nothing else, so a passage has the same positions in every
 text.  At each of them the next ``min_bytes`` bytes are compared by digest with the whole corpus;
 neighbouring matches with one place of one earlier text join to a repeated passage, whose whole
-text that document holds.  The occurrence with the smallest document id, then position, stays.
+text that document holds, and are extended to both sides as far as it agrees.  The occurrence with the smallest document id, then position, stays.
 
 Passages start and end between words, or between characters of scripts written without spaces.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +28,14 @@ GRAM = 32  # bytes that decide whether a position is picked
 # One of so many neighbouring positions is picked at least: every repeated passage of
 # MIN_BYTES + NEIGHBOURS - 1 bytes is found, and shorter ones if a position lies early enough.
 NEIGHBOURS = 64
+REACH = 128  # bytes compared on each side of a match
 GEAR = np.random.default_rng(42).integers(0, 1 << 32, 256, dtype=np.uint32)
 PART = 1 << 20
+# Of the characters below U+2000, the letters and digits of Thai, Lao, Tibetan, Burmese, Khmer and Tai scripts.
+UNSPACED = np.zeros(1 << 13, bool)
+for _first, _last in ((0xE00, 0xFFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF)):
+    UNSPACED[_first:_last + 1] = [not unicodedata.category(chr(c)).startswith("M")
+                                  for c in range(_first, _last + 1)]
 
 
 def gear_hash(octets: np.ndarray) -> np.ndarray:
@@ -68,8 +75,12 @@ def word_places(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where a passage may start and where it may end."""
     space = np.concatenate([[True], (octets == 32) | ((octets >= 9) & (octets <= 13)), [True]])
     before, after = space[:-1], space[1:]
-    # Three-byte and longer characters stand for a word each where no spaces part them.
-    apart = np.append((np.append(0, octets[:-1]) >= 0x80) & (octets >= 0xE3), False)
+    padded = np.concatenate([[0], octets, [0, 0, 0]])
+    lead = padded[1:-2]
+    # Characters of scripts without spaces stand for a word each, together with their marks.
+    code = (lead & 1).astype(np.int64) << 12 | (padded[2:-1] & 63).astype(np.int64) << 6
+    code |= padded[3:] & 63
+    apart = (padded[:-3] >= 0x80) & ((lead >= 0xE3) | ((lead & 0xFE) == 0xE0) & UNSPACED[code])
     starts = (before & ~after) | apart
     ends = starts | (after & ~before)
     starts[0] = ends[-1] = True
@@ -140,8 +151,30 @@ def _joined(min_bytes: int):
     return run
 
 
-def _whole_words(min_bytes: int):
-    """Narrows the matches of each text to whole words."""
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes before and after the places asked for."""
+    for batch in batches:
+        rows = []
+        for i, text, places in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "places"))):
+            key = text_key(text)
+            for p in places:
+                start = p["first_spot"] & 0xFFFFFFFF
+                if p["first_spot"] >> 32 == key:
+                    end = start + p["size"]
+                    rows.append((i, p["first_spot"], p["size"], text[max(start - REACH, 0):start],
+                                 text[end:end + REACH]))
+        if rows:
+            yield pa.record_batch([pa.array(c) for c in zip(*rows)],
+                                  names=["first_id", "first_spot", "size", "before", "after"])
+
+
+def _agreeing(a: bytes, b: bytes) -> int:
+    """How many bytes agree from the start."""
+    return next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def _extended(min_bytes: int):
+    """Extends the matches of each text as far as the earlier text agrees, up to whole words."""
     def passages(i: int, text: bytes, matches: list[dict]) -> Iterator[tuple]:
         key, done = text_key(text), 0
         matches = sorted((m for m in matches if m["spot"] >> 32 == key), key=lambda m: m["spot"])
@@ -151,8 +184,14 @@ def _whole_words(min_bytes: int):
         for m in matches:
             start = m["spot"] & 0xFFFFFFFF
             end = start + m["size"]
-            a, b = np.searchsorted(starts, start), np.searchsorted(ends, end, "right") - 1
-            if a == len(starts):
+            left = _agreeing(text[max(start - REACH, 0):start][::-1], m["before"][::-1])
+            right = _agreeing(text[end:end + REACH], m["after"])
+            if m["first_id"] == i and m["first_spot"] >> 32 == key:  # the earlier place itself stays
+                room = max(m["spot"] - m["first_spot"] - m["size"], 0)
+                left = min(left, room)
+                right = min(right, room - left)
+            a, b = np.searchsorted(starts, start - left), np.searchsorted(ends, end + right, "right") - 1
+            if a == len(starts) or ends[b] - starts[a] < min_bytes:
                 continue
             start, end = max(int(starts[a]), done), int(ends[b])
             if start < end:
@@ -192,9 +231,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                .where((F.col("id") != F.col("first_id")) | (F.col("spot") >= F.col("first_spot") + min_bytes))
                .groupBy("id").agg(F.collect_list(F.struct("spot", "first_id", "first_spot")).alias("found"))
                .mapInArrow(_joined(min_bytes), "id long, spot long, size long, first_id long, first_spot long"))
-    whole = matches.groupBy("id").agg(F.collect_list(F.struct("spot", "size", "first_id")).alias("matches"))
+    places = (matches.groupBy(F.col("first_id").alias("id"))
+              .agg(F.collect_set(F.struct("first_spot", "size")).alias("places")))
+    around = (texts.join(places, "id")
+              .mapInArrow(_surroundings, "first_id long, first_spot long, size long, before binary, after binary")
+              .dropDuplicates(["first_id", "first_spot", "size"]))
+    whole = (matches.join(around, ["first_id", "first_spot", "size"])
+             .groupBy("id").agg(F.collect_list(F.struct(
+                 "spot", "size", "first_id", "first_spot", "before", "after")).alias("matches")))
     return (texts.join(whole, "id")
-            .mapInArrow(_whole_words(min_bytes), "id long, copy int, start long, size long, first_id long")
+            .mapInArrow(_extended(min_bytes), "id long, copy int, start long, size long, first_id long")
             .distinct())
 
 

@@ -144,6 +144,22 @@ def test_common_phrases_are_no_repeated_passage(spark):
     assert substring_dedup.repeated_passages(documents(spark, chained)).count() == 0
 
 
+def test_whole_passages_are_cut(spark):
+    passages = [words(51, 1000 + i) for i in range(200)]
+    thai = "".join(np.random.default_rng(5).choice(list("กขคงจชดตถทนบปผพมยรลวสหอ"), 120))  # made up
+    passages.append(thai)
+    texts = [f"{words(30, i)} {p} {words(30, 500 + i)}" for i, p in enumerate(passages)]
+    texts += [f"{words(30, 2000 + i)} {p} {words(30, 3000 + i)}" for i, p in enumerate(passages)]
+    texts[200] = f"{words(30, 4001)} ก{thai}ก {words(30, 4002)}"
+    texts[-1] = f"{words(30, 4003)} ข{thai}ข {words(30, 4004)}"
+    docs = documents(spark, texts)
+    left = {r["doc_id"]: r["text"] for r in substring_dedup.remove_passages(
+        docs, substring_dedup.repeated_passages(docs)).collect()}
+    for i, p in enumerate(passages):
+        assert left[i] == texts[i]
+        assert left[i + 201].split() == texts[i + 201].replace(p, "").split()
+
+
 def test_shared_passages_are_cut_from_later_documents(spark):
     passages = [words(60, 1000 + i) for i in range(40)]
     texts = [f"{words(80, i)} {passages[i % 40]} {words(30, 500 + i)}" for i in range(80)]
