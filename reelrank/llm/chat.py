@@ -32,17 +32,40 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + CONTROL_TAIL, "$1$2")
 
 
+def _doubled(jump: DataFrame) -> DataFrame:
+    """Twice as many steps up from each message; those that pass the root are gone."""
+    second = jump.select("tree", F.col("node").alias("up"), F.col("up").alias("next"))
+    return stored(jump.join(second, ["tree", "up"]).select("tree", "node", F.col("next").alias("up")), "jumps")
+
+
+def _without_circles(links: DataFrame) -> DataFrame:
+    """``links (tree, node, up)`` without those on a circle that lead to the same or a larger node.
+
+    Messages that never reach a root end up on a circle.  Each doubling loses some message below a
+    root and some place off the circles, until only circles are left and both counts stay.
+    """
+    if links.where("up >= node").isEmpty():
+        return links
+    jump, mark, now = links, None, ()
+    while now != mark:
+        mark, jump = now, _doubled(jump)
+        now = tuple(jump.agg(F.count("*"), F.count_distinct("tree", "up")).first())
+    circles = jump.select("tree", F.col("up").alias("node"), F.lit(True).alias("circle")).distinct()
+    return stored(links.join(circles, ["tree", "node"], "left").where("circle IS NULL OR up < node")
+                  .select("tree", "node", "up"), "jumps")
+
+
 def paths(messages: DataFrame) -> DataFrame:
     """``(tree, leaf, node, above)`` for every message on the path to each leaf.
 
     ``messages`` has ``tree``, ``node`` (a long, unique in its tree) and ``parent``.  ``above``
-    counts the steps from the leaf up.  A parent that is null, missing, or not smaller than
-    its reply makes the reply a root, so there are no circles.
+    counts the steps from the leaf up.  A parent that is null or missing makes the reply
+    a root, and so does one on a circle with its reply that is not smaller.
     """
     nodes = messages.select("tree", "node", "parent")
     known = nodes.select("tree", F.col("node").alias("parent"))
-    jump = stored(nodes.where("parent < node").join(known, ["tree", "parent"], "left_semi")
-                  .select("tree", "node", F.col("parent").alias("up")), "jumps")
+    jump = _without_circles(stored(nodes.join(known, ["tree", "parent"], "left_semi")
+                                   .select("tree", "node", F.col("parent").alias("up")), "jumps"))
     replied = jump.select("tree", F.col("up").alias("node")).distinct()
     found = stored(nodes.join(replied, ["tree", "node"], "left_anti")
                    .select("tree", F.col("node").alias("leaf"), "node",
@@ -53,9 +76,7 @@ def paths(messages: DataFrame) -> DataFrame:
                    .select("tree", "leaf", F.col("up").alias("node"),
                            (F.col("above") + step).alias("above")))
         found = stored(found.union(further), "paths")
-        second = jump.select("tree", F.col("node").alias("up"), F.col("up").alias("next"))
-        jump = stored(jump.join(second, ["tree", "up"])
-                      .select("tree", "node", F.col("next").alias("up")), "jumps")
+        jump = _doubled(jump)
         step *= 2
     return found
 

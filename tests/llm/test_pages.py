@@ -142,3 +142,16 @@ def test_long_threads(spark):
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     made = chat.format_branches(chat.threads(table)).collect()
     assert len(made) == 1 and re.findall(r"\n(\d+)<", made[0]["formatted"]) == [str(i) for i in range(700)]
+
+
+def test_replies_with_any_ids_stay_in_their_conversation(spark):
+    # Made-up trees: a thread with falling ids, and circles of three and of one with replies to them.
+    links = {"falling": {90: None, 70: 90, 80: 70, 10: 80, 5: 10, 4: 70},
+             "circles": {1: 3, 2: 1, 3: 2, 9: 2, 8: 9, 7: 8, 6: 7, 20: 20, 15: 20}}
+    table = spark.createDataFrame([(t, n, p) for t, nodes in links.items() for n, p in nodes.items()],
+                                  "tree string, node long, parent long")
+    found = {}
+    for r in sorted(chat.paths(table).collect(), key=lambda r: -r["above"]):
+        found.setdefault((r["tree"], r["leaf"]), []).append(r["node"])
+    assert found == {("falling", 5): [90, 70, 80, 10, 5], ("falling", 4): [90, 70, 4],
+                     ("circles", 3): [1, 2, 3], ("circles", 6): [1, 2, 9, 8, 7, 6], ("circles", 15): [20, 15]}
