@@ -36,23 +36,26 @@ class Recent:
     """Values computed for keys that were used recently.
 
     Once ``size`` keys have gathered, they are set aside; a key that is used again moves back, the
-    others go when the next generation is full.
+    others go when the next generation is full.  With ``weigh``, ``size`` bounds the sum of what
+    that gives for each key and value.
     """
 
-    def __init__(self, size: int, make: Callable[[list], list]):
-        self.size, self.make = size, make
+    def __init__(self, size: int, make: Callable[[list], list], weigh: Callable | None = None):
+        self.size, self.make, self.weigh, self.held = size, make, weigh, 0
         self.now: dict = {}
         self.past: dict = {}
 
     def look_up(self, keys: set) -> Callable:
         """A function from each of ``keys`` to its value."""
-        if len(self.now) > self.size:
-            self.now, self.past = {}, self.now
+        if self.held > self.size:
+            self.now, self.past, self.held = {}, self.now, 0
         new = keys - self.now.keys()
         known = new & self.past.keys()
         missing = list(new - known)
-        self.now.update([(k, self.past[k]) for k in known])
-        self.now.update(zip(missing, self.make(missing)))
+        added = [(k, self.past[k]) for k in known]
+        added += zip(missing, self.make(missing))
+        self.now.update(added)
+        self.held += sum([self.weigh(k, v) for k, v in added]) if self.weigh else len(added)
         return self.now.__getitem__
 
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -38,7 +37,11 @@ END_ID = 1  # closes every document
 STEPS = 64  # coarse length steps of a sequence
 PATTERN_PIECES = 4
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+").findall
-MEMO_WORDS = 300_000
+# A task remembers the ids of words for at most twice so many bytes, and of so many short parts of words.
+MEMO_BYTES = 24 << 20
+MEMO_PARTS = 50_000
+PART_LENGTH = 32
+ENTRY_BYTES = 200  # what Python needs for an entry besides its contents
 SALTS = 64  # parts in which the pieces of one length are ranked
 
 
@@ -64,10 +67,15 @@ def encode_words(words: list[bytes], model: Tokenizer, pieces: dict[str, bytes])
         text = word.decode()
         parts = (ASCII_PIECES(text.lower()) if text.isascii() and text.isprintable()
                  else [p for p, _ in split(normal(text))])
+        ids = []
         for part in parts:
-            if part not in pieces:
-                pieces[part] = array("I", [t.id for t in merge(part)]).tobytes()
-        found.append(b"".join([pieces[p] for p in parts]))
+            known = pieces.get(part)
+            if known is None:
+                known = array("I", [t.id for t in merge(part)]).tobytes()
+                if len(part) <= PART_LENGTH:
+                    pieces[part] = known
+            ids.append(known)
+        found.append(b"".join(ids))
     return found
 
 
@@ -76,11 +84,11 @@ def word_memo(model: Tokenizer) -> Recent:
     pieces: dict[str, bytes] = {}
 
     def make(words: list[bytes]) -> list[bytes]:
-        if len(pieces) > MEMO_WORDS:
+        if len(pieces) > MEMO_PARTS:
             pieces.clear()
         return encode_words(words, model, pieces)
 
-    return Recent(MEMO_WORDS, make)
+    return Recent(MEMO_BYTES, make, lambda word, ids: len(word) + len(ids) + ENTRY_BYTES)
 
 
 def token_ids(texts: list[bytes], memo: Recent) -> list[bytes]:
@@ -304,14 +312,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     The ids themselves are not moved: ``token_pieces`` gives them again by id and
     piece when sequences are written out.
     """
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(ids) for ids in batch.column(4).to_pylist()]
-            yield pa.record_batch([*batch.columns[:4], pa.array(sums, pa.int64())],
-                                  names=["id", "piece", "start", "length", "ids_crc32"])
-
-    rows = token_pieces(docs, tokenizer_path).mapInArrow(
-        digest, "id long, piece int, start long, length long, ids_crc32 long")
+    rows = token_pieces(docs, tokenizer_path).select("id", "piece", "start", "length",
+                                                     F.crc32("ids").alias("ids_crc32"))
     return pack(stored(rows, "token-pieces")).withColumnRenamed("id", "doc_id")
 
 
