@@ -38,8 +38,8 @@ STEPS = 64  # coarse length steps of a sequence
 PATTERN_PIECES = 4
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+").findall
 # A task remembers the ids of words for at most twice so many bytes, and of so many short parts of words.
-MEMO_BYTES = 24 << 20
-MEMO_PARTS = 50_000
+MEMO_BYTES = 64 << 20
+MEMO_PARTS = 200_000
 PART_LENGTH = 32
 ENTRY_BYTES = 200  # what Python needs for an entry besides its contents
 SALTS = 64  # parts in which the pieces of one length are ranked
