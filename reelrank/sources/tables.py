@@ -18,6 +18,7 @@ TABLE_COLUMNS = {
                      "seconds_watched", "device"],
     "user_factors": ["user_id", "features"],
     "movie_factors": ["movie_id", "features"],
+    "tags": ["user_id", "movie_id", "tag", "tagged_at"],
 }
 
 

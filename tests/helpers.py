@@ -9,7 +9,7 @@ import os
 import duckdb
 
 PROJECT_TABLES = ["movies", "movie_lines", "rating_lines", "movie_ratings", "watch_events",
-                  "user_factors", "movie_factors"]
+                  "user_factors", "movie_factors", "tags"]
 
 
 def data_root() -> str:
