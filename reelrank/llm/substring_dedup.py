@@ -1,10 +1,13 @@
 """Finds and removes passages that repeat across documents.
 
-Positions are picked where a gear rolling hash of the next 32 bytes is the smallest among its
-neighbours.  The choice depends on nothing else, so a passage has the same positions in every
-text.  At each of them the next ``min_bytes`` bytes are compared by digest with the whole corpus;
-neighbouring matches with one place of one earlier text join to a repeated passage, whose whole
-text that document holds, and are extended to both sides as far as it agrees.  The occurrence with the smallest document id, then position, stays.
+Texts are cut into chunks where their content says so: at a word whose gear rolling hash is no
+larger than those of the words beside it.  An insertion therefore moves only the cuts next to it.
+From each cut, the chunks that together reach ``SPAN`` bytes are compared by digest with the whole
+corpus.  Neighbouring matches with one place of one earlier text join to a repeated passage, whose
+whole text that document holds, and are extended to both sides byte by byte as far as it agrees.
+
+Equal chunks that a task sees together are matched there, and only the first of them takes part in
+the search over the corpus, so a line that all documents share costs that search a few rows a task.
 
 Passages start and end between words, or between characters of scripts written without spaces.
 """
@@ -24,13 +27,14 @@ from pyspark.sql import functions as F
 from reelrank.llm.common import read_documents
 
 MIN_BYTES = 72  # of a repeated passage, about a dozen words
-GRAM = 32  # bytes that decide whether a position is picked
-# One of so many neighbouring positions is picked at least: every repeated passage of
-# MIN_BYTES + NEIGHBOURS - 1 bytes is found, and shorter ones if a position lies early enough.
-NEIGHBOURS = 64
+GRAM = 8  # bytes that the rolling hash covers
+SPAN = 32  # bytes that the chunks behind a digest have at least
+MAX_SPAN = 1 << 14
+LONG = 128  # one of so many positions within words may be a cut too, for texts without white space
+TEXT_BYTES = 4 << 20  # texts whose equal chunks are matched together
 REACH = 128  # bytes compared on each side of a match
+SPOT = (1 << 48) - 1  # a text's key and a position in it
 GEAR = np.random.default_rng(42).integers(0, 1 << 32, 256, dtype=np.uint32)
-PART = 1 << 20
 # Of the characters below U+2000, the letters and digits of Thai, Lao, Tibetan, Burmese, Khmer and Tai scripts.
 UNSPACED = np.zeros(1 << 13, bool)
 for _first, _last in ((0xE00, 0xFFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF)):
@@ -39,38 +43,15 @@ for _first, _last in ((0xE00, 0xFFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x195
 
 
 def gear_hash(octets: np.ndarray) -> np.ndarray:
-    """At each byte, the sum of the gear values of the last 32 bytes, each shifted by its distance."""
-    hashes = GEAR[octets]
-    for shift in (1, 2, 4, 8, 16):
+    """At each byte, the sum of the gear values of the last ``GRAM`` bytes, each shifted by its distance."""
+    hashes, shift = GEAR[octets], 1
+    while shift < GRAM:
         later = hashes.copy()
         later[shift:] += hashes[:-shift] << np.uint32(shift)
-        hashes = later
+        hashes, shift = later, 2 * shift
     return hashes
 
 
-def _sliding(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
-    """The smallest or largest of each NEIGHBOURS values in a row."""
-    shift = 1
-    while shift < NEIGHBOURS:
-        values = pick(values[:-shift], values[shift:])
-        shift *= 2
-    return values
-
-
-def picked_positions(octets: np.ndarray) -> np.ndarray:
-    """Where the hash of the next bytes is the smallest of some NEIGHBOURS positions in a row."""
-    found, beside = [], NEIGHBOURS - 1
-    for at in range(0, len(octets), PART):  # whole texts, in parts that overlap by the neighbours
-        base = max(at - beside, 0)
-        hashes = gear_hash(octets[base:at + PART + beside + GRAM - 1])[GRAM - 1:]
-        if len(hashes) < NEIGHBOURS:
-            continue
-        lowest = np.pad(_sliding(np.minimum, hashes), beside)
-        places = np.flatnonzero(_sliding(np.maximum, lowest) == hashes) + base
-        found.append(places[(places >= at) & (places < at + PART)])
-    return np.concatenate(found) if found else np.zeros(0, np.int64)
-
-
 def word_places(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where a passage may start and where it may end."""
     space = np.concatenate([[True], (octets == 32) | ((octets >= 9) & (octets <= 13)), [True]])
@@ -87,68 +68,96 @@ def word_places(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(starts), np.flatnonzero(ends)
 
 
+def chunk_spans(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the chunks that are compared, which depend on the bytes around them alone."""
+    ahead = gear_hash(np.concatenate([octets, np.zeros(GRAM - 1, np.uint8)]))[GRAM - 1:]  # of the next bytes
+    places = word_places(octets)[0]
+    places = np.union1d(places[places < len(octets)], np.flatnonzero(ahead % LONG == 0))
+    hashes = np.pad(ahead[places], 1, constant_values=np.iinfo(np.uint32).max)
+    cuts = places[(hashes[1:-1] <= hashes[:-2]) & (hashes[1:-1] <= hashes[2:])]
+    ends = np.append(cuts, len(octets))[np.searchsorted(cuts, cuts + SPAN)]
+    ends = np.minimum(ends, cuts + MAX_SPAN)
+    whole = ends - cuts >= SPAN
+    return cuts[whole], ends[whole]
+
+
 def text_key(text: bytes) -> int:
     """Tells apart different texts under one id."""
     return xxhash.xxh32_intdigest(text) & 0xFFFF
 
 
-def positions(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``(id, spot, digest)`` of the next ``min_bytes`` bytes at each picked position of ``docs (id, text)``.
+def chunks(docs: DataFrame) -> DataFrame:
+    """``(key, id, spot, first_id, first_spot)`` of all chunks of ``docs (id, text)``.
 
-    ``spot`` holds the text's key and the position in its UTF-8 bytes, 32 bits each.
+    ``spot`` holds the position in the text's UTF-8 bytes (32 bits), the text's key (16) and the
+    chunk's size (15).  ``key`` is the digest of the chunk.  Where an earlier equal chunk was among the
+    same texts, ``first_id`` and ``first_spot`` name it, and ``key`` is a number of the chunk's own.
     """
+    def rows(parts: list[tuple]) -> pa.RecordBatch:
+        ids, spots, keys = (np.concatenate(c) for c in zip(*parts))
+        order = np.lexsort((spots, ids, keys))
+        ids, spots, keys = ids[order], spots[order], keys[order]
+        new = np.diff(keys, prepend=~keys[:1]) != 0
+        first = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
+        # Scattered by a multiplication, so that these rows are dealt out evenly.
+        own = (ids * 31 + spots) * np.int64(-7046029254386353131) ^ keys
+        return pa.record_batch([pa.array(np.where(new, keys, own)), pa.array(ids), pa.array(spots),
+                                pa.array(ids[first], mask=new), pa.array(spots[first], mask=new)],
+                               names=["key", "id", "spot", "first_id", "first_spot"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh3_64_intdigest
+        digest, parts, size = xxhash.xxh3_64_intdigest, [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                ids, spots, digests = [], [], []
-                for i, text in zip(*(batch.column(c).slice(at, 200).to_pylist() for c in (0, 1))):
-                    if i is None or text is None or len(text) < min_bytes:
-                        continue
-                    places = picked_positions(np.frombuffer(text, np.uint8))
-                    places = places[places <= len(text) - min_bytes]
-                    ids.append(np.full(len(places), i, np.int64))
-                    spots.append(places | text_key(text) << 32)
-                    digests += [digest(text[p:p + min_bytes]) for p in places.tolist()]
-                if digests:
-                    yield pa.record_batch([pa.array(np.concatenate(ids)), pa.array(np.concatenate(spots)),
-                                           pa.array(np.array(digests, np.uint64).view(np.int64))],
-                                          names=["id", "spot", "digest"])
-
-    return docs.mapInArrow(run, "id long, spot long, digest long")
-
-
-def _joined(min_bytes: int):
+            for i, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = value.as_py()
+                if len(text) < SPAN:
+                    continue
+                starts, ends = chunk_spans(np.frombuffer(text, np.uint8))
+                if len(starts):
+                    found = [digest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+                    parts.append((np.full(len(starts), i, np.int64),
+                                  starts | text_key(text) << 32 | (ends - starts) << 48,
+                                  np.array(found, np.uint64).view(np.int64)))
+                    size += len(text)
+                if size >= TEXT_BYTES:
+                    yield rows(parts)
+                    parts, size = [], 0
+        if parts:
+            yield rows(parts)
+
+    return docs.mapInArrow(run, "key long, id long, spot long, first_id long, first_spot long")
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Joins the matches of each text that continue one another, and keeps those that others do not cover."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            found = batch.column("found")
-            spot, first_id, first_spot = (found.flatten().field(c).to_numpy() for c in range(3))
-            row = np.repeat(np.arange(batch.num_rows), found.value_lengths().to_numpy())
-            order = np.lexsort((spot, spot - first_spot, first_id, row))
-            row, spot, first_id, first_spot = (a[order] for a in (row, spot, first_id, first_spot))
-            new = np.ones(len(row), bool)
-            new[1:] = ((np.diff(row) != 0) | (np.diff(first_id) != 0) | (np.diff(spot - first_spot) != 0)
-                       | (np.diff(spot) > min_bytes))
-            at = np.flatnonzero(new)
-            end = spot[np.append(at[1:], len(row)) - 1] + min_bytes
-            order = np.lexsort((-end, spot[at], row[at]))
-            kept: list[tuple] = []
-            for match in zip(*(a[order].tolist() for a in (row[at], spot[at], end, first_id[at], first_spot[at]))):
-                if kept and kept[-1][0] == match[0]:
-                    if match[2] <= kept[-1][2]:
-                        continue
-                    if len(kept) > 1 and kept[-2][0] == match[0] and match[1] <= kept[-2][2]:
-                        kept.pop()
-                kept.append(match)
-            row, spot, end, first_id, first_spot = (np.array(a, np.int64) for a in zip(*kept))
-            yield pa.record_batch([batch.column("id").take(pa.array(row)), pa.array(spot), pa.array(end - spot),
-                                   pa.array(first_id), pa.array(first_spot)],
-                                  names=["id", "spot", "size", "first_id", "first_spot"])
-
-    return run
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        found = batch.column("found")
+        spot, first_id, first_spot = (found.flatten().field(c).to_numpy() for c in range(3))
+        size, spot, first_spot = spot >> 48, spot & SPOT, first_spot & SPOT
+        row = np.repeat(np.arange(batch.num_rows), found.value_lengths().to_numpy())
+        order = np.lexsort((spot, spot - first_spot, first_id, row))
+        row, spot, size, first_id, first_spot = (a[order] for a in (row, spot, size, first_id, first_spot))
+        new = np.ones(len(row), bool)
+        new[1:] = ((np.diff(row) != 0) | (np.diff(first_id) != 0) | (np.diff(spot - first_spot) != 0)
+                   | (np.diff(spot) > size[:-1]))
+        at = np.flatnonzero(new)
+        last = np.append(at[1:], len(row)) - 1
+        end = spot[last] + size[last]
+        order = np.lexsort((-end, spot[at], row[at]))
+        kept: list[tuple] = []
+        for match in zip(*(a[order].tolist() for a in (row[at], spot[at], end, first_id[at], first_spot[at]))):
+            if kept and kept[-1][0] == match[0]:
+                if match[2] <= kept[-1][2]:
+                    continue
+                if len(kept) > 1 and kept[-2][0] == match[0] and match[1] <= kept[-2][2]:
+                    kept.pop()
+            kept.append(match)
+        row, spot, end, first_id, first_spot = (np.array(a, np.int64) for a in zip(*kept))
+        yield pa.record_batch([batch.column("id").take(pa.array(row)), pa.array(spot), pa.array(end - spot),
+                               pa.array(first_id), pa.array(first_spot)],
+                              names=["id", "spot", "size", "first_id", "first_spot"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,22 +224,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       min_bytes: int = MIN_BYTES) -> DataFrame:
     """``(id, copy, start, size, first_id)`` for each passage that occurred earlier.
 
-    ``copy`` is the text's key; ``start`` and ``size`` count bytes of the UTF-8 text.  The document
-    ``first_id`` holds the whole passage; where two passages overlap, the second is listed from the end of
-    the first.  A digest's first occurrence comes from an aggregate that is combined on the map side, so a
-    line that all documents share reaches the shuffle once per task.  Null and empty texts have no passages.
+    ``copy`` is the text's key; ``start`` and ``size`` count bytes of the UTF-8 text.  ``first_id`` is an
+    earlier document, or an earlier place in the same one, whose text holds the whole passage; where
+    two passages overlap, the second is listed from the end of the first.  Null and empty texts have
+    no passages, and rows without an id are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.col(text_col).cast("binary").alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
-    found = positions(texts, min_bytes)
-    firsts = (found.groupBy("digest").agg(F.min(F.struct("id", "spot")).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("digest", F.col("first.id").alias("first_id"),
-                                     F.col("first.spot").alias("first_spot")))
+    earliest = F.first(F.struct("id", "spot")).over(Window.partitionBy("key").orderBy("id", "spot"))
+    near = F.struct(F.col("first_id").alias("id"), F.col("first_spot").alias("spot"))
     # A text may repeat itself, but only beside the earlier place, not across it.
-    matches = (found.join(firsts, "digest")
-               .where((F.col("id") != F.col("first_id")) | (F.col("spot") >= F.col("first_spot") + min_bytes))
-               .groupBy("id").agg(F.collect_list(F.struct("spot", "first_id", "first_spot")).alias("found"))
-               .mapInArrow(_joined(min_bytes), "id long, spot long, size long, first_id long, first_spot long"))
+    matches = (chunks(texts).withColumn("first", F.coalesce(F.when(F.col("first_id").isNotNull(), near), earliest))
+               .where("id <> first.id OR spot - first.spot >= shiftright(spot, 48)")
+               .groupBy("id").agg(F.collect_list(F.struct("spot", F.col("first.id").alias("first_id"),
+                                                          F.col("first.spot").alias("first_spot"))).alias("found"))
+               .mapInArrow(_joined, "id long, spot long, size long, first_id long, first_spot long"))
     places = (matches.groupBy(F.col("first_id").alias("id"))
               .agg(F.collect_set(F.struct("first_spot", "size")).alias("places")))
     around = (texts.join(places, "id")
@@ -247,9 +255,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``docs`` with the passages cut out of its texts; every row and column stays."""
-    cuts = (passages.groupBy(F.col("id").alias("_id"))
-            .agg(F.collect_list(F.struct("copy", "start", "size")).alias("_cuts")))
-    joined = docs.join(cuts, docs[id_col] == cuts["_id"], "left")
+    cuts = (passages.groupBy("id").agg(F.collect_list(F.struct("copy", "start", "size")).alias("cuts")))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs[id_col].alias("key"))
+    joined = rows.join(cuts, rows["key"] == cuts["id"], "left")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
@@ -264,9 +272,10 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
             return b"".join([*kept, octets[at:]]).decode()
         return pd.Series([one(t, c) for t, c in zip(texts, cuts)])
 
+    text = F.col("row")[text_col]
     return joined.select(*(
-        F.when(F.col("_id").isNull(), F.col(text_col)).otherwise(cut(F.col(text_col), F.col("_cuts")))
-        .alias(c) if c == text_col else docs[c] for c in docs.columns))
+        F.when(F.col("cuts").isNull(), text).otherwise(cut(text, F.col("cuts"))).alias(c) if c == text_col
+        else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:

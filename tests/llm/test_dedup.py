@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -111,24 +112,36 @@ def test_state_continues_over_runs(spark, tmp_path):
         assert (known["arrived"], known["first"]["id"]) == (arrived, first)
 
 
-def test_gear_hash_rolls():
-    octets, rolled = np.frombuffer(words(50).encode(), np.uint8), 0
-    for byte, found in zip(octets.tolist(), substring_dedup.gear_hash(octets).tolist()):
-        rolled = ((rolled << 1) + int(substring_dedup.GEAR[byte])) & 0xFFFFFFFF
-        assert rolled == found
+def test_gear_hash_covers_the_last_bytes():
+    octets = np.frombuffer(words(50).encode(), np.uint8)
+    found = substring_dedup.gear_hash(octets).tolist()
+    for at in range(len(octets)):
+        rolled = 0
+        for byte in octets[max(at - substring_dedup.GRAM + 1, 0):at + 1].tolist():
+            rolled = ((rolled << 1) + int(substring_dedup.GEAR[byte])) & 0xFFFFFFFF
+        assert rolled == found[at]
 
 
-def test_picked_positions_are_dense_and_resist_insertions(monkeypatch):
+def test_chunks_resist_insertions_and_cover_texts_without_spaces():
+    def spans(text):
+        return {text[a:b] for a, b in zip(*substring_dedup.chunk_spans(np.frombuffer(text, np.uint8)))}
     text = words(3000).encode()
-    pick = lambda t: substring_dedup.picked_positions(np.frombuffer(t, np.uint8))
-    whole = pick(text)
-    assert np.diff(whole).max() <= substring_dedup.NEIGHBOURS and whole[0] < substring_dedup.NEIGHBOURS
-    moved = pick(text[:9000] + b"inserted " + text[9000:])
-    near = substring_dedup.NEIGHBOURS + substring_dedup.GRAM
-    assert set(whole[whole < 9000 - 2 * near]) <= set(moved)
-    assert set(whole[whole > 9000 + near] + len(b"inserted ")) <= set(moved)
-    monkeypatch.setattr(substring_dedup, "PART", 1000)  # parts of a long text are treated alike
-    assert (pick(text) == whole).all()
+    whole, moved = spans(text), spans(text[:9000] + b" inserted " + text[9000:])
+    assert len(whole - moved) < 12 < len(whole) / 50
+    blob = np.random.default_rng(1).integers(97, 123, 100_000, np.uint8).tobytes()
+    later = spans(blob[777:])
+    assert len(spans(blob) & later) > 0.9 * len(later) > 50
+    assert len(spans(b"x" * 100_000)) > 0
+
+
+@pytest.mark.parametrize("size,share", [(substring_dedup.MIN_BYTES, 0.85), (90, 0.95), (135, 0.99)])
+def test_short_passages_are_found(spark, size, share):
+    """Two hundred made-up passages of exactly ``size`` bytes, in whole words."""
+    passages = [(words(40, 7000 + i)[:size - 2].rstrip() + "zzzzzzzz")[:size] for i in range(200)]
+    texts = [f"{words(20, i)} {passages[i % 200]} {words(20, 600 + i)}" for i in range(400)]
+    found = {r["id"]: r for r in substring_dedup.repeated_passages(documents(spark, texts)).collect()}
+    assert len(found) >= share * 200 and min(found) >= 200
+    assert all(r["size"] >= size for r in found.values())
 
 
 def test_common_phrases_are_no_repeated_passage(spark):
