@@ -74,7 +74,9 @@ def chunk_spans(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     places = word_places(octets)[0]
     places = np.union1d(places[places < len(octets)], np.flatnonzero(ahead % LONG == 0))
     hashes = np.pad(ahead[places], 1, constant_values=np.iinfo(np.uint32).max)
-    cuts = places[(hashes[1:-1] <= hashes[:-2]) & (hashes[1:-1] <= hashes[2:])]
+    low = (hashes[1:-1] <= hashes[:-2]) & (hashes[1:-1] <= hashes[2:])
+    low[:1] = True  # a text's start is a cut as well
+    cuts = places[low]
     ends = np.append(cuts, len(octets))[np.searchsorted(cuts, cuts + SPAN)]
     ends = np.minimum(ends, cuts + MAX_SPAN)
     whole = ends - cuts >= SPAN
@@ -96,13 +98,15 @@ def chunks(docs: DataFrame) -> DataFrame:
     def rows(parts: list[tuple]) -> pa.RecordBatch:
         ids, spots, keys = (np.concatenate(c) for c in zip(*parts))
         order = np.lexsort((spots, ids, keys))
-        ids, spots, keys = ids[order], spots[order], keys[order]
-        new = np.diff(keys, prepend=~keys[:1]) != 0
-        first = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
-        # Scattered by a multiplication, so that these rows are dealt out evenly.
+        new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+        # Rows stay in the order of the texts, which compresses well.
+        first = np.empty_like(order)
+        first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        lead = first == np.arange(len(order))
+        # Scattered by a multiplication, so that matched rows are dealt out evenly.
         own = (ids * 31 + spots) * np.int64(-7046029254386353131) ^ keys
-        return pa.record_batch([pa.array(np.where(new, keys, own)), pa.array(ids), pa.array(spots),
-                                pa.array(ids[first], mask=new), pa.array(spots[first], mask=new)],
+        return pa.record_batch([pa.array(np.where(lead, keys, own)), pa.array(ids), pa.array(spots),
+                                pa.array(ids[first], mask=lead), pa.array(spots[first], mask=lead)],
                                names=["key", "id", "spot", "first_id", "first_spot"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
