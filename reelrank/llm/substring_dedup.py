@@ -89,11 +89,12 @@ def text_key(text: bytes) -> int:
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """``(key, id, spot, first_id, first_spot)`` of all chunks of ``docs (id, text)``.
+    """``(key, id, spot)`` of all chunks of ``docs (id, text)``; rows of one key are equal chunks.
 
     ``spot`` holds the position in the text's UTF-8 bytes (32 bits), the text's key (16) and the
-    chunk's size (15).  ``key`` is the digest of the chunk.  Where an earlier equal chunk was among the
-    same texts, ``first_id`` and ``first_spot`` name it, and ``key`` is a number of the chunk's own.
+    chunk's size (15).  ``key`` is the digest of the chunk.  Of equal chunks in the same few
+    megabytes of text only the first has this key; it is listed again, with the others, under one
+    that no other texts use.
     """
     def rows(parts: list[tuple]) -> pa.RecordBatch:
         ids, spots, keys = (np.concatenate(c) for c in zip(*parts))
@@ -102,12 +103,13 @@ def chunks(docs: DataFrame) -> DataFrame:
         # Rows stay in the order of the texts, which compresses well.
         first = np.empty_like(order)
         first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-        lead = first == np.arange(len(order))
-        # Scattered by a multiplication, so that matched rows are dealt out evenly.
-        own = (ids * 31 + spots) * np.int64(-7046029254386353131) ^ keys
-        return pa.record_batch([pa.array(np.where(lead, keys, own)), pa.array(ids), pa.array(spots),
-                                pa.array(ids[first], mask=lead), pa.array(spots[first], mask=lead)],
-                               names=["key", "id", "spot", "first_id", "first_spot"])
+        later = np.flatnonzero(first != np.arange(len(order)))
+        both = np.unique(first[later])
+        # A first chunk and the later ones beside it share a key of their own, scattered by a multiplication.
+        own = keys ^ ((ids * 31 + spots) * np.int64(-7046029254386353131))
+        keys[later] = own[first[later]]
+        return pa.record_batch([pa.array(np.concatenate(c)) for c in (
+            (keys, own[both]), (ids, ids[both]), (spots, spots[both]))], names=["key", "id", "spot"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest, parts, size = xxhash.xxh3_64_intdigest, [], 0
@@ -129,7 +131,7 @@ def chunks(docs: DataFrame) -> DataFrame:
         if parts:
             yield rows(parts)
 
-    return docs.mapInArrow(run, "key long, id long, spot long, first_id long, first_spot long")
+    return docs.mapInArrow(run, "key long, id long, spot long")
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,9 +238,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.col(text_col).cast("binary").alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     earliest = F.first(F.struct("id", "spot")).over(Window.partitionBy("key").orderBy("id", "spot"))
-    near = F.struct(F.col("first_id").alias("id"), F.col("first_spot").alias("spot"))
     # A text may repeat itself, but only beside the earlier place, not across it.
-    matches = (chunks(texts).withColumn("first", F.coalesce(F.when(F.col("first_id").isNotNull(), near), earliest))
+    matches = (chunks(texts).withColumn("first", earliest)
                .where("id <> first.id OR spot - first.spot >= shiftright(spot, 48)")
                .groupBy("id").agg(F.collect_list(F.struct("spot", F.col("first.id").alias("first_id"),
                                                           F.col("first.spot").alias("first_spot"))).alias("found"))
