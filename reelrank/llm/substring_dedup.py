@@ -2,9 +2,9 @@
 
 Texts are cut into chunks where their content says so: at a word whose gear rolling hash is no
 larger than those of the words beside it.  An insertion therefore moves only the cuts next to it.
-From each cut, the chunks that together reach ``SPAN`` bytes are compared by digest with the whole
-corpus.  Neighbouring matches with one place of one earlier text join to a repeated passage, whose
-whole text that document holds, and are extended to both sides byte by byte as far as it agrees.
+Chunks are compared by digest with the whole corpus.  Neighbouring matches with one place of one
+earlier text join and are extended to both sides byte by byte as far as that text agrees.  What then
+reaches the least size is a repeated passage, whose whole text the earlier document holds.
 
 Equal chunks that a task sees together are matched there, and only the first of them takes part in
 the search over the corpus, so a line that all documents share costs that search a few rows a task.
@@ -28,7 +28,8 @@ from reelrank.llm.common import read_documents
 
 MIN_BYTES = 72  # of a repeated passage, about a dozen words
 GRAM = 8  # bytes that the rolling hash covers
-SPAN = 32  # bytes that the chunks behind a digest have at least
+BESIDE = 2  # words on each side whose hashes are compared with a cut's
+SPAN = 12  # bytes that a chunk has at least; shorter ones join the next
 MAX_SPAN = 1 << 14
 LONG = 128  # one of so many positions within words may be a cut too, for texts without white space
 TEXT_BYTES = 4 << 20  # texts whose equal chunks are matched together
@@ -73,8 +74,8 @@ def chunk_spans(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ahead = gear_hash(np.concatenate([octets, np.zeros(GRAM - 1, np.uint8)]))[GRAM - 1:]  # of the next bytes
     places = word_places(octets)[0]
     places = np.union1d(places[places < len(octets)], np.flatnonzero(ahead % LONG == 0))
-    hashes = np.pad(ahead[places], 1, constant_values=np.iinfo(np.uint32).max)
-    low = (hashes[1:-1] <= hashes[:-2]) & (hashes[1:-1] <= hashes[2:])
+    hashes = np.pad(ahead[places], BESIDE, constant_values=np.iinfo(np.uint32).max)
+    low = ahead[places] == np.lib.stride_tricks.sliding_window_view(hashes, 2 * BESIDE + 1).min(axis=1)
     low[:1] = True  # a text's start is a cut as well
     cuts = places[low]
     ends = np.append(cuts, len(octets))[np.searchsorted(cuts, cuts + SPAN)]
