@@ -8,7 +8,8 @@ hot group is cut down before the shuffle.
 the highest dot product (or cosine).  It never materialises the
 query x candidate product as rows: the smaller side is broadcast after a size
 check and an Arrow-batched NumPy kernel scores blocks of the other side,
-keeping only k per query.
+keeping only k per query.  If both sides are too large for that, a shuffle
+brings their blocks together in pairs.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most bytes of factor matrix broadcast to every executor at once.  A larger
-# side is split into hash chunks of at most this size.
+# Most bytes of factor matrix broadcast to every executor at once.
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Bytes of each of the two blocks that a task scores when neither side can be broadcast.
+BLOCK_BYTES = 64 * 1024 * 1024
 # Scores computed per kernel step: rows x candidates, bounding task memory to ~64 MB.
 SCORE_CELLS_PER_STEP = 8 * 1024 * 1024
 # Most partial (query, candidate) rows the per-partition top-k may send to the final merge.
@@ -130,15 +132,19 @@ def _kernel(cand_ids: np.ndarray, cand: np.ndarray, k: int, metric: str, exclude
     return score_batches
 
 
-def collect_factors(df: DataFrame, id_col: str):
-    """Collect a size-checked factor side as (sorted ids, float64 matrix)."""
-    table = df.select(F.col(id_col).cast("long").alias("id"), "features").toArrow()
-    ids = table.column("id").to_numpy().astype(np.int64)
-    mat = factor_matrix(table.column("features"), len(ids))
+def sorted_factors(table: pa.Table, id_col: str, features: str = "features") -> tuple[np.ndarray, np.ndarray]:
+    """A table of factors as (ascending ids, float64 matrix)."""
+    ids = table.column(id_col).to_numpy().astype(np.int64)
+    mat = factor_matrix(table.column(features), len(ids))
     order = np.argsort(ids, kind="stable")
     return ids[order], mat[order]
 
 
+def collect_factors(df: DataFrame, id_col: str):
+    """Collect a size-checked factor side as (sorted ids, float64 matrix)."""
+    return sorted_factors(df.select(F.col(id_col).cast("long").alias("id"), "features").toArrow(), "id")
+
+
 def factor_side_stats(df: DataFrame) -> tuple[int, int]:
     row = df.agg(F.count("*").alias("n"), F.max(F.size("features")).alias("r")).first()
     return int(row["n"]), int(row["r"] or 0)
@@ -188,21 +194,53 @@ def factor_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
         return _broadcast_candidates(spark, queries, candidates, k, query_id, cand_id, metric,
                                      exclude_self, exclude_col, out_names, schema)
 
-    # Both sides too large: broadcast the candidates one hash chunk at a time.
-    n_chunks = int(-(-cand_bytes // budget))
-    chunk = F.pmod(F.xxhash64(F.col(cand_id)), F.lit(n_chunks))
-    parts = []
-    for c in range(n_chunks):
-        piece = candidates.where(chunk == c)
-        parts.append(_broadcast_candidates(spark, queries, piece, k, query_id, cand_id, metric,
-                                           exclude_self, exclude_col, out_names, schema))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return top_k_per_group(union.drop(pos_name), [q_name], [F.desc(s_name), F.asc(c_name)],
+    partial = _block_grid(queries, candidates, k, query_id, cand_id, metric, exclude_self,
+                          exclude_col, out_names, schema, cand_bytes, min(budget, BLOCK_BYTES))
+    return top_k_per_group(partial.drop(pos_name), [q_name], [F.desc(s_name), F.asc(c_name)],
                            k, pos_name).select(q_name, pos_name, c_name, s_name)
 
 
+def _block_grid(queries, candidates, k, query_id, cand_id, metric, exclude_self, exclude_col,
+                out_names, schema, cand_bytes, block_bytes):
+    """Each query's best k within every block of candidates.
+
+    Both sides are hashed into blocks of about ``block_bytes``.  A shuffle brings every pair of
+    blocks together in a task of its own, so neither side passes through Spark's driver.
+    """
+    cand_id_long = F.col(cand_id).cast("long")
+    held = F.lit(0) if exclude_col is None else F.greatest(F.size(exclude_col), F.lit(0))
+    n, rank, excluded = queries.agg(F.count("*"), F.max(F.size("features")), F.sum(held)).first()
+    n_cand = -(-cand_bytes // block_bytes)
+    n_query = max(1, -(-(n * ((rank or 0) * 8 + 8) + (excluded or 0) * 8 // n_cand) // block_bytes))
+
+    def block(value, blocks):
+        return F.pmod(F.xxhash64(value), F.lit(blocks))
+
+    def every(blocks):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+
+    left = queries.select("*", block(F.col(query_id), n_query).alias("query_block"),
+                          every(n_cand).alias("cand_block"))
+    if exclude_col:  # a block needs only the exclusions among its own candidates
+        left = left.withColumn(exclude_col, F.filter(
+            F.col(exclude_col), lambda c: block(c.cast("long"), n_cand) == F.col("cand_block")))
+    # Another name tells the sides apart where both come from one table.
+    right = candidates.select(cand_id_long.alias("cand"), F.col("features").alias("vector"),
+                              block(cand_id_long, n_cand).alias("cand_block"),
+                              every(n_query).alias("query_block"))
+    types = pa.schema(list(zip(out_names, (pa.int64(), pa.int32(), pa.int64(), pa.float64()))))
+
+    def score(some: pa.Table, cands: pa.Table) -> pa.Table:
+        if not some.num_rows or not cands.num_rows:
+            return types.empty_table()
+        run = _kernel(*sorted_factors(cands, "cand", "vector"), k, metric, exclude_self, query_id,
+                      exclude_col, out_names)
+        return pa.Table.from_batches(run(some.combine_chunks().to_batches()), types)
+
+    keys = ["query_block", "cand_block"]
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(score, schema)
+
+
 def _broadcast_candidates(spark, queries, candidates, k, query_id, cand_id, metric,
                           exclude_self, exclude_col, out_names, schema):
     cand_ids, cand = collect_factors(candidates, cand_id)

@@ -8,6 +8,8 @@ so the user x movie product is never shuffled or stored, only the k best per row
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import dot, fold_title, norm_sq, title_key
 from reelrank.functions.vectors import factor_rank
-from reelrank.operators.topk import (broadcast_budget, collect_factors, factor_matrix,
-                                     factor_side_stats, factor_top_k, preview)
+from reelrank.operators.topk import (SCORE_CELLS_PER_STEP, broadcast_budget, collect_factors,
+                                     factor_matrix, factor_side_stats, factor_top_k, preview)
 from reelrank.plans.catalog import MOVIE_GENRES_CTE, movie_genres
 from reelrank.session import scratch_path
 from reelrank.sources.files import write_csv, write_parquet
@@ -24,6 +26,7 @@ from reelrank.sources.lines import as_text_export
 from reelrank.sources.tables import Tables
 
 TOP_K = 5
+USERS_PER_BLOCK = 256  # users of similar vector length that share one bound on their scores
 
 
 def top_movies_per_user(user_factors: DataFrame, movie_factors: DataFrame,
@@ -171,10 +174,11 @@ def score_matrix(user_factors: DataFrame, movie_factors: DataFrame,
                  min_score: float | None = None) -> DataFrame:
     """(user_id, movie_id, score) for every user x movie pair, or those scoring >= min_score.
 
-    The output is the product of the two tables by definition, so it is only
-    ever streamed to storage: the movie side is broadcast after a size check
-    (in hash chunks when it exceeds the budget) and each Arrow batch of users
-    expands into its block of scores.
+    The output can be the product of the two tables, so it is only ever
+    streamed to storage: the movie side is broadcast after a size check (in hash
+    chunks when it exceeds the budget) and each Arrow batch of users expands into
+    its block of scores.  With ``min_score``, blocks of vectors too short to
+    reach it are skipped.
     """
     spark = user_factors.sparkSession
     n_movies, rank = factor_side_stats(movie_factors)
@@ -191,29 +195,53 @@ def score_matrix(user_factors: DataFrame, movie_factors: DataFrame,
     return out
 
 
+def blocks_within_reach(user_lengths: np.ndarray, movie_lengths: np.ndarray,
+                        min_score: float | None) -> Iterator[tuple[slice, slice]]:
+    """Blocks of users and movies that hold every pair scoring at least ``min_score``.
+
+    Both sides are sorted by vector length, longest first.  A score is at most the product of the
+    two lengths, so each block of users needs only the first movies, up to where even its longest
+    user can no longer reach ``min_score``.
+    """
+    step = max(1, SCORE_CELLS_PER_STEP // max(1, len(movie_lengths)))
+    if min_score is not None and min_score > 0:
+        step = min(step, USERS_PER_BLOCK)
+    for lo in range(0, len(user_lengths), step):
+        n = len(movie_lengths)
+        if min_score is not None and min_score > 0:
+            # The margin covers rounding of lengths and scores.
+            bound = user_lengths[lo] * movie_lengths * (1 + 1e-9)
+            n = n - int(np.searchsorted(bound[::-1], min_score))
+        if n:
+            yield slice(lo, lo + step), slice(0, n)
+
+
 def _score_block(users: DataFrame, movie_factors: DataFrame,
                  min_score: float | None) -> DataFrame:
     spark = users.sparkSession
     movie_ids, mat = collect_factors(movie_factors, "movie_id")
-    bc = spark.sparkContext.broadcast((movie_ids, mat))
+    lengths = np.nan_to_num(np.linalg.norm(mat, axis=1))
+    order = np.argsort(-lengths, kind="stable")
+    bc = spark.sparkContext.broadcast((movie_ids[order], mat[order], lengths[order]))
     threshold = -np.inf if min_score is None else float(min_score)
 
     def expand(batches):
-        ids, m = bc.value
+        ids, m, movie_lengths = bc.value
         for batch in batches:
-            n = batch.num_rows
-            if n == 0 or len(ids) == 0:
+            if batch.num_rows == 0 or len(ids) == 0:
                 continue
             uids = batch.column("user_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            u = factor_matrix(batch.column("features"), n)
-            step = max(1, (8 * 1024 * 1024) // max(1, len(ids)))
-            for lo in range(0, n, step):
-                s = u[lo:lo + step] @ m.T
+            u = factor_matrix(batch.column("features"), batch.num_rows)
+            user_lengths = np.nan_to_num(np.linalg.norm(u, axis=1))
+            by_length = np.argsort(-user_lengths, kind="stable")
+            uids, u, user_lengths = uids[by_length], u[by_length], user_lengths[by_length]
+            for some, near in blocks_within_reach(user_lengths, movie_lengths, min_score):
+                s = u[some] @ m[near].T
                 rows, cols = np.nonzero(s >= threshold)
                 if len(rows) == 0:
                     continue
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(uids[lo:lo + step][rows]), pa.array(ids[cols]),
+                    [pa.array(uids[some][rows]), pa.array(ids[cols]),
                      pa.array(s[rows, cols])], names=["user_id", "movie_id", "score"])
 
     return users.mapInArrow(expand, "user_id long, movie_id long, score double")

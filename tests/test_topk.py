@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +88,43 @@ def test_excluded_candidates_are_skipped(spark):
     assert sorted(tuple(r) for r in got) == _brute(q_rows, c_rows, 2, exclude=exclude)
 
 
+def test_two_large_sides_meet_in_tasks(spark, monkeypatch):
+    def collected(*_):
+        raise AssertionError("a factor table reached the driver")
+
+    monkeypatch.setattr(topk, "collect_factors", collected)
+    rng = np.random.default_rng(5)
+    # Both sides take more than 1 MB; values on a 1/8 grid make exact ties.
+    q_mat = np.round(rng.normal(size=(13_000, 10)) * 8) / 8
+    c_mat = np.round(rng.normal(size=(12_500, 10)) * 8) / 8
+    q, c = (spark.createDataFrame(pd.DataFrame({name: range(len(mat)), "features": list(mat)}))
+            for name, mat in (("user_id", q_mat), ("movie_id", c_mat)))
+    got = factor_top_k(q, c, 3, query_id="user_id", cand_id="movie_id",
+                       max_broadcast_bytes=1 << 20).toPandas().sort_values(["user_id", "pos"])
+    scores = q_mat @ c_mat.T
+    want = []
+    for row in scores:
+        near = np.flatnonzero(row >= np.partition(row, -3)[-3])
+        want.append(near[np.lexsort((near, -row[near]))][:3])
+    want = np.concatenate(want)
+    users = np.repeat(np.arange(len(q_mat)), 3)
+    assert got["user_id"].tolist() == users.tolist()
+    assert got["movie_id"].tolist() == want.tolist()
+    assert got["score"].tolist() == scores[users, want].tolist()
+
+
+def test_two_large_sides_with_exclusions(spark):
+    rng = np.random.default_rng(6)
+    q_rows = [(i, (np.round(rng.normal(size=3) * 8) / 8).tolist()) for i in range(30)]
+    c_rows = [(i, (np.round(rng.normal(size=3) * 8) / 8).tolist()) for i in range(50)]
+    exclude = {i: list(range(i, 50, 2)) for i in range(0, 30, 3)} | {7: list(range(50))}
+    q = spark.createDataFrame([(i, v, exclude.get(i)) for i, v in q_rows],
+                              "user_id int, features array<float>, rated array<int>")
+    got = factor_top_k(q, _frame(spark, c_rows, "movie_id"), 4, query_id="user_id",
+                       cand_id="movie_id", exclude_col="rated", max_broadcast_bytes=300).collect()
+    assert sorted(tuple(r) for r in got) == _brute(q_rows, c_rows, 4, exclude=exclude)
+
+
 def test_group_top_k_uses_window_group_limit(spark):
     df = spark.range(1000).select((F.col("id") % 7).alias("g"), F.col("id").alias("v"))
     top = top_k_per_group(df, ["g"], [F.desc("v")], 3)
@@ -109,6 +147,23 @@ def test_score_matrix_in_chunks_equals_single_broadcast(spark):
     assert whole == chunked and len(whole) > 0
 
 
+def test_blocks_too_short_for_the_score_are_skipped(spark):
+    from reelrank.plans import recommend
+    rng = np.random.default_rng(12)
+    # Lengths fall off quickly, as those of rarely rated movies do.
+    u = rng.normal(size=(1024, 4)) * np.exp(-np.arange(1024) / 200)[:, None]
+    m = rng.normal(size=(300, 4)) * np.exp(-np.arange(300) / 60)[:, None]
+    user_lengths, movie_lengths = (-np.sort(-np.linalg.norm(x, axis=1)) for x in (u, m))
+    blocks = list(recommend.blocks_within_reach(user_lengths, movie_lengths, 2.0))
+    assert len(blocks) < 4  # of four blocks of users
+    assert sum(256 * near.stop for _, near in blocks) < 1024 * 300 / 4
+    assert len(list(recommend.blocks_within_reach(user_lengths, movie_lengths, None))) == 1
+    users, movies = _frame(spark, enumerate(u), "user_id"), _frame(spark, enumerate(m), "movie_id")
+    got = {(r.user_id, r.movie_id) for r in recommend.score_matrix(users, movies, 2.0).collect()}
+    u, m = u.astype(np.float32).astype(float), m.astype(np.float32).astype(float)
+    assert got == set(zip(*(x.tolist() for x in np.nonzero(u @ m.T >= 2.0)))) and got
+
+
 def test_partial_merge_with_coalesced_candidates(spark, monkeypatch):
     from reelrank.operators import topk
     rng = np.random.default_rng(9)
