@@ -26,6 +26,7 @@ from reelrank.sources.lines import as_text_export
 from reelrank.sources.tables import Tables
 
 TOP_K = 5
+PREVIEW_ROWS = 15
 USERS_PER_BLOCK = 256  # users of similar vector length that share one bound on their scores
 
 
@@ -67,7 +68,7 @@ def result_export(recs: DataFrame) -> DataFrame:
     return as_text_export(recs, {"userId": "user_id", "movieId": "movie_id"})
 
 
-def result_preview(recs: DataFrame, n: int = 15) -> DataFrame:
+def result_preview(recs: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first n recommendation rows in (user_id, pos) order."""
     return preview(recs, n, ["user_id", "pos"]).select("user_id", "pos", "movie_id")
 
@@ -290,7 +291,7 @@ def popular_fallback(ratings: DataFrame, movies: DataFrame, user_factors: DataFr
               .groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_raters")))
     popularity = (catalog.join(raters, "movie_id", "left")
                   .select("movie_id", F.array(F.coalesce("n_raters", F.lit(0))
-                                              .cast("float")).alias("features")))
+                                              .cast("double")).alias("features")))
     rated = ratings.groupBy("user_id").agg(F.collect_set("movie_id").alias("rated"))
     cold = (rated.join(user_factors.select("user_id"), "user_id", "left_anti")
             .select("user_id", F.array(F.lit(1.0).cast("float")).alias("features"), "rated"))
@@ -320,7 +321,9 @@ def recommend_top5_all_users_job(spark: SparkSession, data_dir: str,
 
 
 def result_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return result_preview(top_movies_per_user(*_factors(spark, data_dir)))
+    """The first recommendation rows; only the users they can belong to are scored."""
+    users, movies = _factors(spark, data_dir)
+    return result_preview(top_movies_per_user(preview(users, PREVIEW_ROWS, ["user_id"]), movies))
 
 
 def recommendation_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
