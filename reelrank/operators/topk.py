@@ -25,6 +25,10 @@ DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 BLOCK_BYTES = 64 * 1024 * 1024
 # Scores computed per kernel step: rows x candidates, bounding task memory to ~64 MB.
 SCORE_CELLS_PER_STEP = 8 * 1024 * 1024
+# Scores that one task computes; more queries are dealt to more tasks.
+SCORES_PER_TASK = 2_000_000_000
+# Groups of candidates per wanted result; their maxima bound the results from below.
+GROUPS_PER_RESULT = 64
 # Most partial (query, candidate) rows the per-partition top-k may send to the final merge.
 PARTIAL_ROWS_BUDGET = 200_000_000
 
@@ -50,38 +54,45 @@ def factor_matrix(features: pa.Array, n: int) -> np.ndarray:
     return flat.reshape(n, -1) if n else np.zeros((0, 0))
 
 
-def _select_top(scores: np.ndarray, cand_ids: np.ndarray, k: int):
-    """Per row, the k best columns by (score desc, id asc); ``cand_ids`` must be ascending.
+def _select_top(scores: np.ndarray, k: int, exact=None, slack: float = 0.0):
+    """Per row, the k best columns by (score desc, column asc) and their scores.
 
-    Excluded cells hold -inf and are never returned, so a row may get fewer than k.
+    Excluded cells hold -inf and are never returned, so a row may get fewer than k.  ``exact(row,
+    columns)`` gives the scores to rank by where ``scores`` are right only to within half of ``slack``.
     """
     n_rows, n_cand = scores.shape
     kk = min(k, n_cand)
     if kk == 0:
-        return [np.zeros(0, dtype=np.int64) for _ in range(n_rows)]
-    part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-    vals = np.take_along_axis(scores, part, axis=1)
-    kth = vals.min(axis=1)
-    n_at_least = (scores >= kth[:, None]).sum(axis=1)
+        return [(np.zeros(0, dtype=np.int64), np.zeros(0)) for _ in range(n_rows)]
+    # At least kk columns reach the kk-th best of the maxima of groups of columns.
+    maxima = np.fmax.reduceat(scores, np.arange(0, n_cand, max(1, n_cand // (GROUPS_PER_RESULT * kk))), axis=1)
+    maxima[np.isnan(maxima)] = -np.inf
+    least = np.partition(maxima, -kk, axis=1)[:, -kk]
+    near = scores >= (least - scores.dtype.type(slack))[:, None]
     out = []
     for i in range(n_rows):
-        if n_at_least[i] > kk:
+        idx = np.flatnonzero(near[i])
+        idx = idx[np.isfinite(scores[i, idx])]
+        values = scores[i, idx] if exact is None else exact(i, idx)
+        if len(idx) > kk:
             # Ties at the cut: every candidate above it, then the tied ones by id.
-            row = scores[i]
-            above = np.flatnonzero(row > kth[i])
-            tied = np.flatnonzero(row == kth[i])
-            idx = np.concatenate([above, tied[: kk - len(above)]])
-        else:
-            idx = part[i]
-        idx = idx[np.lexsort((idx, -scores[i, idx]))]
-        out.append(idx[np.isfinite(scores[i, idx])])
+            kth = np.partition(values, -kk)[-kk]
+            above = np.flatnonzero(values > kth)
+            kept = np.concatenate([above, np.flatnonzero(values == kth)[: kk - len(above)]])
+            idx, values = idx[kept], values[kept]
+        order = np.lexsort((idx, -values))
+        out.append((idx[order], values[order]))
     return out
 
 
 def _kernel(cand_ids: np.ndarray, cand: np.ndarray, k: int, metric: str, exclude_self: bool,
             query_id: str, exclude_col: str | None, out_names: tuple[str, str, str, str]):
     """A mapInArrow function scoring each batch of queries against broadcast candidates."""
-    cand_sq = (cand * cand).sum(axis=1) if metric == "cosine" else None
+    if metric == "cosine":
+        cand_sq = (cand * cand).sum(axis=1)
+        # Single precision finds the few candidates whose cosine is then computed in full.
+        unit = (cand / np.sqrt(cand_sq)[:, None]).astype(np.float32)
+    slack = 4 * (cand.shape[1] + 4) * float(np.finfo(np.float32).eps) if metric == "cosine" else 0.0
     step = max(1, SCORE_CELLS_PER_STEP // max(1, len(cand_ids)))
     q_name, pos_name, c_name, s_name = out_names
 
@@ -96,10 +107,15 @@ def _kernel(cand_ids: np.ndarray, cand: np.ndarray, k: int, metric: str, exclude
             out_q, out_pos, out_c, out_s = [], [], [], []
             for lo in range(0, n, step):
                 hi = min(n, lo + step)
-                s = qmat[lo:hi] @ cand.T
+                some, exact = qmat[lo:hi], None
                 if metric == "cosine":
-                    q_sq = (qmat[lo:hi] * qmat[lo:hi]).sum(axis=1)
-                    s = s / np.sqrt(q_sq[:, None] * cand_sq[None, :])
+                    q_sq = (some * some).sum(axis=1)
+                    s = (some / np.sqrt(q_sq)[:, None]).astype(np.float32) @ unit.T
+
+                    def exact(row, columns, some=some, q_sq=q_sq):
+                        return (cand[columns] * some[row]).sum(axis=1) / np.sqrt(q_sq[row] * cand_sq[columns])
+                else:
+                    s = some @ cand.T
                 if exclude_self:
                     at = np.searchsorted(cand_ids, qids[lo:hi])
                     ok = (at < len(cand_ids))
@@ -115,14 +131,14 @@ def _kernel(cand_ids: np.ndarray, cand: np.ndarray, k: int, metric: str, exclude
                         inside = at < len(cand_ids)
                         at = at[inside][cand_ids[at[inside]] == ids[inside]]
                         s[r - lo, at] = -np.inf
-                for r, idx in enumerate(_select_top(s, cand_ids, k)):
+                for r, (idx, values) in enumerate(_select_top(s, k, exact, slack)):
                     m = len(idx)
                     if m == 0:
                         continue
                     out_q.append(np.full(m, qids[lo + r], dtype=np.int64))
                     out_pos.append(np.arange(1, m + 1, dtype=np.int32))
                     out_c.append(cand_ids[idx])
-                    out_s.append(s[r, idx])
+                    out_s.append(values)
             if out_q:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(out_q)), pa.array(np.concatenate(out_pos)),
@@ -191,6 +207,10 @@ def factor_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
         return merged.select(q_name, pos_name, c_name, s_name)
 
     if cand_bytes <= budget:
+        # A small file of queries would be one task, however long they take.
+        tasks = -(-n_query * n_cand // SCORES_PER_TASK)
+        if not exclude_col and tasks > 1:
+            queries = queries.repartition(tasks, query_id)
         return _broadcast_candidates(spark, queries, candidates, k, query_id, cand_id, metric,
                                      exclude_self, exclude_col, out_names, schema)
 

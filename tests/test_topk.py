@@ -199,3 +199,19 @@ def test_no_candidates_give_no_rows(spark):
     queries = spark.createDataFrame([(1, [1.0, 2.0])], "q long, features array<float>")
     none = spark.createDataFrame([], "c long, features array<float>")
     assert topk.factor_top_k(queries, none, 3, query_id="q", cand_id="c").count() == 0
+
+
+def test_many_queries_of_one_partition_are_scored_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SCORES_PER_TASK", 5000)
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-9, 10, (200, 4)) + 0.5
+    # Made-up factors; every fifth vector repeats the one before, so that similarities tie.
+    vectors[1::5] = vectors[::5]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, features array<double>").coalesce(1)
+    got = topk.factor_top_k(df, df, 3, query_id="id", cand_id="id", metric="cosine", exclude_self=True,
+                            out_names=("id", "pos", "other", "score"))
+    assert got.rdd.getNumPartitions() == 8
+    scores = (vectors @ vectors.T) / np.sqrt(np.outer((vectors ** 2).sum(1), (vectors ** 2).sum(1)))
+    np.fill_diagonal(scores, -np.inf)
+    best = [(i, p, int(j)) for i, row in enumerate(scores) for p, j in enumerate(np.lexsort((np.arange(200), -row))[:3], 1)]
+    assert sorted((r.id, r.pos, r.other) for r in got.collect()) == best
